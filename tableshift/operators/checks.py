@@ -100,3 +100,17 @@ def all_fk_orphans(tables: dict[str, DataFrame], specs: dict[str, TableSpec]) ->
               for spec in specs.values() for fk in spec.foreign_keys
               if fk.table in tables and fk.ref_table in tables]
     return _union(frames)
+
+
+def orphan_rows(child: DataFrame, parent: DataFrame, fk: ForeignKey) -> DataFrame:
+    """Child rows whose foreign key matches no parent key (NULL parts exempt).
+
+    The dangling key values are found on distinct keys first; only then are child rows
+    matched against them, so a hot key that does have a parent is never shuffled into
+    one task, and a small set of dangling keys is broadcast by adaptive execution."""
+    keys = [f"__k{i}" for i in range(len(fk.columns))]
+    child_keys = child.select(*[F.col(q(c)).alias(k) for c, k in zip(fk.columns, keys)]).dropna().distinct()
+    parent_keys = parent.select(*[F.col(q(c)).alias(k) for c, k in zip(fk.ref_columns, keys)]).dropna().distinct()
+    dangling = child_keys.join(parent_keys, keys, "left_anti")
+    cond = reduce(lambda a, b: a & b, [child[q(c)] == dangling[k] for c, k in zip(fk.columns, keys)])
+    return child.join(dangling, cond, "left_semi")

@@ -25,14 +25,18 @@ from tableshift.operators.conform import one_pass, reasons_column
 from tableshift.spec import TableSpec
 
 
-def _result(staged: DataFrame, spec: TableSpec, keep, line_col, values, kinds):
-    """Typed rows and rejects from a staged frame holding ``__line``, ``__count_ok`` and
-    one column per field. Each stage is its own projection, so an expensive split or
-    unescape is computed once per row, not once per reference."""
+def _parse(staged: DataFrame, keep, values, kinds) -> DataFrame:
+    """One row per line with ``__line``, typed ``__v<i>`` and ``__reasons``. Each stage is
+    its own projection, so an expensive split or unescape runs once per row."""
     keep_cols = [F.col(q(k)) for k in keep]
     reasons = F.when(~F.col("__count_ok"), F.array(F.lit("field_count"))).otherwise(reasons_column(kinds))
-    parsed = one_pass(staged, [*keep_cols, F.col("__line"), *[v.alias(f"__v{i}") for i, v in enumerate(values)],
-                               reasons.alias("__reasons")])
+    return one_pass(staged, [*keep_cols, F.col("__line"), *[v.alias(f"__v{i}") for i, v in enumerate(values)],
+                             reasons.alias("__reasons")])
+
+
+def split_parsed(parsed: DataFrame, spec: TableSpec, keep=(), line_col: str = "line"):
+    """``(good, rejects)`` from a parsed frame of ``parse_dump_lines``/``parse_copy_lines``."""
+    keep_cols = [F.col(q(k)) for k in keep]
     good = parsed.filter(F.size("__reasons") == 0).select(
         *keep_cols, *[F.col(f"__v{i}").alias(c.name) for i, c in enumerate(spec.columns)])
     rejects = parsed.filter(F.size("__reasons") > 0).select(
@@ -51,6 +55,11 @@ def _fields(lines: DataFrame, keep, line_col, line, splitter, n, extra_ok=None)
 
 
 def read_dump_lines(lines: DataFrame, spec: TableSpec, keep=("file", "line_no"), line_col: str = "line"):
+    """``(good, rejects)`` of ``parse_dump_lines``."""
+    return split_parsed(parse_dump_lines(lines, spec, keep, line_col), spec, keep, line_col)
+
+
+def parse_dump_lines(lines: DataFrame, spec: TableSpec, keep=("file", "line_no"), line_col: str = "line"):
     """Bind source dump lines to ``spec``.
 
     One trailing CR is dropped; fields split at commas outside single quotes and must
@@ -80,10 +89,15 @@ def read_dump_lines(lines: DataFrame, spec: TableSpec, keep=("file", "line_no"),
         value, kind = text.parse_text(F.col(f"__t{i}"), col, binary_prefix="0x")
         values.append(value)
         kinds.append((col.name, F.when(F.col(f"__bq{i}"), F.lit("cast")).otherwise(kind)))
-    return _result(staged, spec, keep, line_col, values, kinds)
+    return _parse(staged, keep, values, kinds)
 
 
 def read_copy_lines(lines: DataFrame, spec: TableSpec, keep=(), line_col: str = "line"):
+    """``(good, rejects)`` of ``parse_copy_lines``."""
+    return split_parsed(parse_copy_lines(lines, spec, keep, line_col), spec, keep, line_col)
+
+
+def parse_copy_lines(lines: DataFrame, spec: TableSpec, keep=(), line_col: str = "line"):
     """Bind load-text lines to ``spec``: the inverse of ``render_copy_lines``.
 
     Fields split at commas not escaped by a backslash; a field that is exactly ``\\N``
@@ -113,7 +127,7 @@ def read_copy_lines(lines: DataFrame, spec: TableSpec, keep=(), line_col: str =
             value, kind = text.parse_text(t, col)
         values.append(value)
         kinds.append((col.name, kind))
-    return _result(staged, spec, keep, line_col, values, kinds)
+    return _parse(staged, keep, values, kinds)
 
 
 def render_copy_lines(df: DataFrame, columns=None, keep=()) -> DataFrame:
