@@ -107,7 +107,7 @@ def apply_delete(tables: dict[str, DataFrame], specs: dict[str, TableSpec], tabl
 
     new_tables = dict(tables)
     for t, gone in deleted.items():
-        new_tables[t] = tables[t].join(gone, key_cols[t], "left_anti")
+        new_tables[t] = _same_columns(tables[t].join(gone, key_cols[t], "left_anti"), tables[t])
     blocking, set_null = [], {}
     for fk in fks:
         if fk.ref_table not in deleted:
@@ -118,7 +118,8 @@ def apply_delete(tables: dict[str, DataFrame], specs: dict[str, TableSpec], tabl
             continue
         if fk.on_delete == "CASCADE":
             child_keys = _keys(gone, fk.ref_columns, fk.columns).distinct()
-            new_tables[fk.table] = new_tables[fk.table].join(child_keys, list(fk.columns), "left_anti")
+            new_tables[fk.table] = _same_columns(
+                new_tables[fk.table].join(child_keys, list(fk.columns), "left_anti"), tables[fk.table])
         elif fk.on_delete == "SET_NULL":
             set_null.setdefault(fk.table, []).append(fk)
         elif fk.on_delete == "RESTRICT":
@@ -131,6 +132,12 @@ def apply_delete(tables: dict[str, DataFrame], specs: dict[str, TableSpec], tabl
     return _finish(tables, new_tables, blocking, deleted, spark)
 
 
+def _same_columns(df: DataFrame, like: DataFrame) -> DataFrame:
+    """``df`` with the columns of ``like`` in their order (a join on named keys puts
+    the keys first)."""
+    return df.select(*[F.col(q(c)) for c in like.columns])
+
+
 def _set_null(child: DataFrame, fks, deleted) -> DataFrame:
     out = child
     for i, fk in enumerate(fks):
