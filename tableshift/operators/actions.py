@@ -78,7 +78,7 @@ def apply_delete(tables: dict[str, DataFrame], specs: dict[str, TableSpec], tabl
     spark = keys.sparkSession
     fks = list(fks if fks is not None else [fk for s in specs.values() for fk in s.foreign_keys])
     fks = [fk for fk in fks if fk.table in tables and fk.ref_table in tables]
-    tracked = {table} | {fk.ref_table for fk in fks if fk.on_delete == "CASCADE"}
+    tracked = {table} | {fk.ref_table for fk in fks}  # tables whose deleted keys other tables may reference
     key_cols = {t: _key_columns(specs[t], fks, t) for t in tracked}
     deleted = {table: session.reliable_checkpoint(keys.select(*[q(c) for c in key_cols[table]]).dropna().distinct())}
     frontier = dict(deleted)

@@ -7,8 +7,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
-@pytest.fixture(scope="session")
-def spark():
+def make_session():
     from pyspark.sql import SparkSession
 
     scratch = tempfile.mkdtemp(prefix="tableshift-tests-")
@@ -19,4 +18,9 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
-    yield session
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    return make_session()
