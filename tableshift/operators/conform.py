@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tableshift import session
 from tableshift.functions import text
 from tableshift.functions import types as st
 from tableshift.spec import ColumnSpec, TableSpec
@@ -97,7 +98,7 @@ def conform(df: DataFrame, spec: TableSpec, keep=()) -> tuple[DataFrame, DataFra
         kinds.append((col.name, kind))
     keep_cols = [F.col(quote_identifier(k)) for k in keep]
     originals = [F.col(quote_identifier(c.name)) for c in spec.columns]
-    staged = one_pass(df, [*keep_cols, *originals, *values, reasons_column(kinds).alias("__reasons")])
+    staged = one_pass(session.spread(df), [*keep_cols, *originals, *values, reasons_column(kinds).alias("__reasons")])
     good = staged.filter(F.size("__reasons") == 0).select(
         *keep_cols, *[F.col(f"__v{i}").alias(c.name) for i, c in enumerate(spec.columns)])
     rejects = staged.filter(F.size("__reasons") > 0).select(*keep_cols, *originals, F.col("__reasons").alias("reasons"))

@@ -37,8 +37,16 @@ def raw_catalog(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return catalog.load_catalog(spark, folder)
 
 
+_SPECS: dict[tuple, dict[str, TableSpec]] = {}
+
+
 def specs(spark: SparkSession, folder: str, tables=DATA_TABLES) -> dict[str, TableSpec]:
-    return catalog.specs_from_catalog(raw_catalog(spark, folder), DB_ID, list(tables))
+    """Specs of ``tables`` from the folder's catalog. The catalog of an extract does not
+    change while it is migrated, so specs are built once per application and folder."""
+    key = (spark.sparkContext.applicationId, folder, tuple(tables))
+    if key not in _SPECS:
+        _SPECS[key] = catalog.specs_from_catalog(raw_catalog(spark, folder), DB_ID, list(tables))
+    return dict(_SPECS[key])
 
 
 def data_tables(spark: SparkSession, folder: str, tables=DATA_TABLES) -> dict[str, DataFrame]:

@@ -68,6 +68,17 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``df`` spread over at least ``partitions`` tasks (default: the cluster's cores)
+    before heavy per-row work. A large input already arrives in many file splits and is
+    returned as it is, with no shuffle; only an input that scans as a few partitions (a
+    small table, or one file with a single row group) is round-robin repartitioned."""
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_tables(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
     """Parquet tables ``<folder>/<name>.parquet`` by name."""
     return {n: spark.read.parquet(f"{folder}/{n}.parquet") for n in names}

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tableshift import session
 from tableshift.functions import text
 from tableshift.functions import types as st
 from tableshift.operators.conform import quote_identifier as q
@@ -46,7 +47,7 @@ def split_parsed(parsed: DataFrame, spec: TableSpec, keep=(), line_col: str = "l
 
 def _fields(lines: DataFrame, keep, line_col, line, splitter, n, extra_ok=None) -> DataFrame:
     keep_cols = [F.col(q(k)) for k in keep]
-    split = lines.select(*keep_cols, F.col(q(line_col)).alias("__line"), splitter(line).alias("__fields"))
+    split = session.spread(lines).select(*keep_cols, F.col(q(line_col)).alias("__line"), splitter(line).alias("__fields"))
     ok = F.size("__fields") == n
     if extra_ok is not None:
         ok = ok & extra_ok(F.col("__fields"), F.col("__line"))
@@ -133,19 +134,19 @@ def parse_copy_lines(lines: DataFrame, spec: TableSpec, keep=(), line_col: str =
 def render_copy_lines(df: DataFrame, columns=None, keep=()) -> DataFrame:
     """One load-text ``line`` per row, fields in ``columns`` order (default: all)."""
     columns = list(columns or df.columns)
-    return df.select(*[F.col(q(k)) for k in keep], text.copy_line(df.schema, columns).alias("line"))
+    return session.spread(df).select(*[F.col(q(k)) for k in keep], text.copy_line(df.schema, columns).alias("line"))
 
 
 def render_quoted_lines(df: DataFrame, columns=None, null_token: str = text.NULL_MARKER) -> DataFrame:
     """One line per row in the quoted JDBC-export dialect."""
     columns = list(columns or df.columns)
-    return df.select(text.quoted_line(df.schema, columns, null_token).alias("line"))
+    return session.spread(df).select(text.quoted_line(df.schema, columns, null_token).alias("line"))
 
 
 def render_dump_lines(df: DataFrame, columns=None, keep=()) -> DataFrame:
     """One source-dump line per row (the format ``read_dump_lines`` reads)."""
     columns = list(columns or df.columns)
-    return df.select(*[F.col(q(k)) for k in keep], text.dump_line(df.schema, columns).alias("line"))
+    return session.spread(df).select(*[F.col(q(k)) for k in keep], text.dump_line(df.schema, columns).alias("line"))
 
 
 def read_text_files(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
