@@ -1,0 +1,6 @@
+"""Streaming sources and sinks.
+
+A migration reads a quiet source once and writes load files once, so every job in
+this library is a batch job; there is no unbounded input, watermark or state to keep.
+This package is reserved for a continuous variant and holds no operators.
+"""
