@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tableshift import session
 from tableshift.operators import checks, identity, layout
-from tableshift.operators.conform import conform, project_columns
+from tableshift.operators.conform import conform, failure_reasons, project_columns
 from tableshift.plans import catalog
 from tableshift.sources import files, publish
 from tableshift.sources import textformats as tf
@@ -160,7 +160,7 @@ def preload_report(spark: SparkSession, folder: str) -> DataFrame:
     for n in DATA_TABLES:
         parts.append(t[n].agg(F.count("*").alias("rows")).select(F.lit(n).alias("table_name"), "rows"))
     base = _union(parts)
-    rejected = _union([conform(t[n], s[n])[1].agg(F.count("*").alias("rejected"))
+    rejected = _union([failure_reasons(t[n], s[n]).agg(F.count_if(F.size("reasons") > 0).alias("rejected"))
                        .select(F.lit(n).alias("table_name"), "rejected") for n in DATA_TABLES])
     nulls = checks.null_audits(t, s).groupBy("table_name").agg(F.sum("null_rows").alias("null_cells"))
     keys = _union([checks.pk_violations(t[n], s[n]) for n in DATA_TABLES]).groupBy("table_name").agg(
