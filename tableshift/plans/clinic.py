@@ -40,13 +40,20 @@ def raw_catalog(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 _SPECS: dict[tuple, dict[str, TableSpec]] = {}
 
 
-def specs(spark: SparkSession, folder: str, tables=DATA_TABLES) -> dict[str, TableSpec]:
-    """Specs of ``tables`` from the folder's catalog. The catalog of an extract does not
-    change while it is migrated, so specs are built once per application and folder."""
-    key = (spark.sparkContext.applicationId, folder, tuple(tables))
+def all_specs(spark: SparkSession, folder: str) -> dict[str, TableSpec]:
+    """Specs of every owned base table of the database, from the folder's catalog. The
+    catalog of an extract does not change while it is migrated, so they are built once
+    per application and folder."""
+    key = (spark.sparkContext.applicationId, folder)
     if key not in _SPECS:
-        _SPECS[key] = catalog.specs_from_catalog(raw_catalog(spark, folder), DB_ID, list(tables))
-    return dict(_SPECS[key])
+        _SPECS[key] = catalog.specs_from_catalog(raw_catalog(spark, folder), DB_ID)
+    return _SPECS[key]
+
+
+def specs(spark: SparkSession, folder: str, tables=DATA_TABLES) -> dict[str, TableSpec]:
+    """Specs of those of ``tables`` that the catalog declares."""
+    every = all_specs(spark, folder)
+    return {name: every[name] for name in tables if name in every}
 
 
 def data_tables(spark: SparkSession, folder: str, tables=DATA_TABLES) -> dict[str, DataFrame]:

@@ -72,7 +72,7 @@ def catalog_driven_export(spark: SparkSession, folder: str, overrides: dict[str,
                    .groupBy("table_name").agg(F.count_if(~F.col("supported")).alias("unsupported")))
     names = [r.table_name for r in tables.collect()]  # one name per catalog table
     available = [n for n in names if session.path_exists(spark, f"{folder}/{n}.parquet")]
-    specs = catalog.specs_from_catalog(raw, clinic.DB_ID, available)
+    specs = clinic.specs(spark, folder, available)
     specs.update(overrides or {})
     for n in available:
         bad = [c.name for c in specs[n].columns if not c.supported]
