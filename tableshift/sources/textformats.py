@@ -162,3 +162,30 @@ def read_text_files(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
     if charset._canonical(encoding) == "UTF-8":
         return raw.select("file", F.col("value").alias("line"))
     return raw.select("file", charset.decode(F.col("value").cast(T.BinaryType()), encoding).alias("line"))
+
+
+def in_field_order(spec: TableSpec, columns=None) -> TableSpec:
+    """``spec`` with its columns in the order a file lists them (a dump's column list);
+    every listed name must be declared."""
+    if columns is None:
+        return spec
+    by_name = {c.name: c for c in spec.columns}
+    missing = [c for c in columns if c not in by_name]
+    if missing:
+        raise ValueError(f"{spec.name}: columns not declared: {missing}")
+    return TableSpec(spec.name, tuple(by_name[c] for c in columns), spec.primary_key, spec.indexes,
+                     spec.foreign_keys, spec.comment, spec.owner, spec.db_id)
+
+
+def read_unload(spark: SparkSession, path: str, spec: TableSpec, columns=None, encoding: str = "UTF-8"):
+    """Read source dump files under ``path`` whose fields follow ``columns`` (default:
+    declared order). Returns ``(good, rejects)`` keyed by file."""
+    lines = read_text_files(spark, path, encoding)
+    return read_dump_lines(lines, in_field_order(spec, columns), keep=("file",))
+
+
+def read_copy_text(spark: SparkSession, path: str, spec: TableSpec, columns=None, encoding: str = "UTF-8"):
+    """Read load-text files under ``path`` (the inverse of ``files.write_text``).
+    Returns ``(good, rejects)`` keyed by file."""
+    lines = read_text_files(spark, path, encoding)
+    return read_copy_lines(lines, in_field_order(spec, columns), keep=("file",))

@@ -136,3 +136,28 @@ def test_text_survives_both_formats(spark, texts):
     assert copy_bad.count() == 0 and dump_bad.count() == 0
     assert {tuple(r) for r in copy_good.collect()} == expect
     assert {tuple(r) for r in dump_good.collect()} == expect
+
+
+def test_files_round_trip_in_windows_1252(spark, tmp_path):
+    from tableshift.sources import files
+
+    df = spark.createDataFrame([(1, "€ 5, “a”"), (2, None), (3, "Grüße\nzwei")], "id int, t string")
+    spec = TableSpec.from_schema("t", df.schema)
+    folder = str(tmp_path / "t.dat")
+    files.write_text(tf.render_copy_lines(df), folder, "windows-1252")
+    raw = b"".join(p.read_bytes() for p in (tmp_path / "t.dat").glob("part-*"))
+    assert "€".encode("cp1252") in raw and "€".encode("utf-8") not in raw
+    good, rejects = tf.read_copy_text(spark, folder, spec, encoding="windows-1252")
+    assert rejects.count() == 0
+    assert sorted((r.id, r.t) for r in good.collect()) == sorted((r.id, r.t) for r in df.collect())
+
+
+def test_dump_files_with_their_own_column_order(spark, tmp_path):
+    folder = tmp_path / "dump"
+    folder.mkdir()
+    # dump lines made up for the test, in the order (name, id)
+    (folder / "0001.dat").write_bytes("'caf\\xE9',1\n'x',2\n".encode("cp1252"))
+    spec = TableSpec("t", (ColumnSpec("id", "integer"), ColumnSpec("name", "varchar", 10)))
+    good, rejects = tf.read_unload(spark, str(folder), spec, columns=["name", "id"], encoding="windows-1252")
+    assert rejects.count() == 0
+    assert sorted((r.id, r.name) for r in good.collect()) == [(1, "café"), (2, "x")]
