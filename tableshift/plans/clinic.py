@@ -56,8 +56,9 @@ def specs(spark: SparkSession, folder: str, tables=DATA_TABLES) -> dict[str, Tab
     return {name: every[name] for name in tables if name in every}
 
 
-def data_tables(spark: SparkSession, folder: str, tables=DATA_TABLES) -> dict[str, DataFrame]:
-    return session.read_tables(spark, folder, tables)
+def data_tables(spark: SparkSession, folder: str, tables=DATA_TABLES, spread_rows: bool = False
+                ) -> dict[str, DataFrame]:
+    return session.read_tables(spark, folder, tables, spread_rows)
 
 
 def _union(frames) -> DataFrame:
@@ -140,7 +141,7 @@ def identity_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def _conform(spark: SparkSession, folder: str, table: str, accepted_out: str | None = None) -> DataFrame:
     spec = specs(spark, folder)[table]
-    good, rejects = conform(data_tables(spark, folder, [table])[table], spec)
+    good, rejects = conform(data_tables(spark, folder, [table], spread_rows=True)[table], spec)
     if accepted_out:
         good.write.mode("errorifexists").parquet(accepted_out)
     return rejects
@@ -186,8 +187,8 @@ def preload_report(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- identities and layout
 
 
-def _visit(spark: SparkSession, folder: str) -> DataFrame:
-    return data_tables(spark, folder, ["visit"])["visit"]
+def _visit(spark: SparkSession, folder: str, spread_rows: bool = False) -> DataFrame:
+    return data_tables(spark, folder, ["visit"], spread_rows)["visit"]
 
 
 def assign_identity(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,23 +224,23 @@ def cluster_by_index(spark: SparkSession, folder: str, index_name: str = "ix_vis
 
 def encode_copy_text(spark: SparkSession, folder: str) -> DataFrame:
     spec = specs(spark, folder, ["visit"])["visit"]
-    return tf.render_copy_lines(_visit(spark, folder), spec.names)
+    return tf.render_copy_lines(_visit(spark, folder, spread_rows=True), spec.names)
 
 
 def encode_quoted_text(spark: SparkSession, folder: str, null_token: str = "\\N") -> DataFrame:
     spec = specs(spark, folder, ["visit"])["visit"]
-    return tf.render_quoted_lines(_visit(spark, folder), spec.names, null_token)
+    return tf.render_quoted_lines(_visit(spark, folder, spread_rows=True), spec.names, null_token)
 
 
 def read_copy_text(spark: SparkSession, folder: str) -> DataFrame:
     """Visit's load text read back into typed rows (the rejects must be empty)."""
-    visit = _visit(spark, folder)
+    visit = _visit(spark, folder, spread_rows=True)
     good, _rejects = tf.read_copy_lines(tf.render_copy_lines(visit), TableSpec.from_schema("visit", visit.schema))
     return good
 
 
 def visit_dump_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    visit = _visit(spark, folder)
+    visit = _visit(spark, folder, spread_rows=True)
     good, _rejects = tf.read_dump_lines(tf.render_dump_lines(visit), TableSpec.from_schema("visit", visit.schema),
                                         keep=())
     return good
@@ -266,8 +267,8 @@ def dump_specs(spark: SparkSession, folder: str) -> dict[str, TableSpec]:
 
 def dump_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Lines of one table's dump files (``unload/<table>/...``)."""
-    return spark.read.parquet(f"{folder}/unload_lines.parquet").filter(
-        F.col("file").startswith(f"unload/{table}/"))
+    return session.spread(spark.read.parquet(f"{folder}/unload_lines.parquet").filter(
+        F.col("file").startswith(f"unload/{table}/")))
 
 
 def parsed_dump(spark: SparkSession, folder: str, table: str, spec: TableSpec | None = None) -> DataFrame:

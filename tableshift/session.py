@@ -69,16 +69,20 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``df`` spread over at least ``partitions`` tasks (default: the cluster's cores)
-    before heavy per-row work. A large input already arrives in many file splits and is
-    returned as it is, with no shuffle; only an input that scans as a few partitions (a
-    small table, or one file with a single row group) is round-robin repartitioned."""
+    """A table scan spread over at least ``partitions`` tasks (default: the cluster's
+    cores) before heavy per-row work such as parsing or encoding text. A large input
+    already arrives in many file splits and is returned as it is, with no shuffle; only
+    a scan that yields a few partitions (a small table, or one file with a single row
+    group) is round-robin repartitioned. Meant for scans: counting the partitions of a
+    plan with a shuffle would run that shuffle."""
     target = partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
 
 
-def read_tables(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
-    """Parquet tables ``<folder>/<name>.parquet`` by name."""
-    return {n: spark.read.parquet(f"{folder}/{n}.parquet") for n in names}
+def read_tables(spark: SparkSession, folder: str, names, spread_rows: bool = False) -> dict[str, DataFrame]:
+    """Parquet tables ``<folder>/<name>.parquet`` by name; ``spread_rows`` spreads each
+    scan for per-row work (see ``spread``)."""
+    out = {n: spark.read.parquet(f"{folder}/{n}.parquet") for n in names}
+    return {n: spread(df) for n, df in out.items()} if spread_rows else out
