@@ -65,8 +65,10 @@ DUMP_ESCAPES = (
 # taken literally.
 COPY_UNESCAPES = {"b": "\b", "f": "\f", "n": "\n", "r": "\r", "t": "\t", "v": "\x0b"}
 
-INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
-DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+# Plain number text: an optional minus, digits, and for decimals an optional point
+# followed by digits; no exponent; spaces around are ignored.
+INT_TEXT = r"^\s*-?[0-9]+\s*$"
+DECIMAL_TEXT = r"^\s*-?[0-9]+(\.[0-9]+)?\s*$"
 FLOAT_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$|^\s*[+-]?(Infinity|NaN)\s*$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
