@@ -40,6 +40,22 @@ def export_tables_job(spark: SparkSession, folder: str, include: str = "ward,sta
     return files.export_tables(tables, specs, out, include, mount_prefix, encoding)
 
 
+def late_changes_export(spark: SparkSession, folder: str, table: str = "visit", changed_column: str = "modified",
+                        since: str = "2025-01-01 00:00:00", mount_prefix: str = "/load",
+                        encoding: str = "UTF-8") -> DataFrame:
+    """Delta load after a first migration: export only the rows of ``table`` changed at
+    or after ``since`` (by ``changed_column``), as load text in declared column order with
+    a manifest, so the target can replace those rows. The filter reaches the Parquet
+    scan, so unchanged row groups are skipped by their statistics. Returns the manifest."""
+    spec = clinic.specs(spark, folder, [table])[table]
+    scan = spark.read.parquet(f"{folder}/{table}.parquet").filter(
+        F.col(changed_column) >= F.lit(since).cast("timestamp_ntz"))
+    changed = project_columns(session.spread(scan), spec.names)
+    out = session.scratch_dir(spark, f"{table}-changes")
+    files.export_table(tf.render_copy_lines(changed, spec.names), table, spec.names, out, mount_prefix, encoding)
+    return files.read_manifest(spark, out)
+
+
 def hybrid_export(spark: SparkSession, folder: str, include: str = "ward,staff,visit",
                   mount_prefix: str = "/load", encoding: str = "UTF-8") -> DataFrame:
     """Spec from the catalog, rows from the source tables: read each table by its

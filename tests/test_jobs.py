@@ -132,3 +132,24 @@ def test_export_three_tables(spark):
 
 def test_charset_names():
     assert charset._canonical("cp1252") == "WINDOWS-1252"
+
+
+def test_late_changes_export_writes_exactly_the_changed_rows(spark):
+    manifest = migrate.late_changes_export(spark, ODD, since="2025-01-01 00:00:00").collect()
+    visit = spark.read.parquet(f"{ODD}/visit.parquet")
+    changed = visit.filter(F.col("modified") >= F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")).count()
+    assert changed > 0
+    assert sum(r.rows for r in manifest) == changed
+    assert {r.table_name for r in manifest} == {"visit"}
+
+
+def test_cluster_layout_is_sorted_and_ranked(spark):
+    rows = clinic.cluster_by_index(spark, ODD).collect()
+    assert sorted(r.rank for r in rows) == list(range(1, len(rows) + 1))
+    ordered = [(r.seen, r.id) for r in sorted(rows, key=lambda r: r.rank)]
+
+    def key(pair):
+        seen, vid = pair
+        return (seen is not None, -(seen.toordinal() if seen else 0), vid is None, vid or 0)
+
+    assert ordered == sorted(ordered, key=key)
