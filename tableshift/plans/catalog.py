@@ -14,6 +14,8 @@ column expressions.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -281,32 +283,42 @@ def specs_from_catalog(raw: dict[str, DataFrame], db_id: int, tables=None, owner
                        ) -> dict[str, TableSpec]:
     """``TableSpec`` per selected table of one database, from the catalog. This is the
     one place metadata is collected to the driver: one row per column, key, index and
-    foreign key of that database."""
-    def rows(df):
+    foreign key of that database, gathered as JSON in a single Spark job."""
+    def part(kind, df):
         df = df.filter(F.col("db_id") == db_id)
         if tables is not None:
             df = df.filter(F.col("table_name").isin(list(tables)))
-        return df.collect()
-
-    cols = sorted(rows(_columns_with_domains(raw, owners)), key=lambda r: (r.table_name, r.column_id))
-    comments = {r.table_name: r.comment for r in rows(catalog_tables(raw, owners))}
-    keys = {r.table_name: tuple(r.key_columns) for r in rows(catalog_primary_keys(raw, owners))}
+        return df.select(F.lit(kind).alias("kind"), F.to_json(F.struct(*df.columns)).alias("row"))
+
+    metadata = (part("column", _columns_with_domains(raw, owners))
+                .unionByName(part("table", catalog_tables(raw, owners)))
+                .unionByName(part("key", catalog_primary_keys(raw, owners)))
+                .unionByName(part("index", catalog_indexes(raw, owners)))
+                .unionByName(part("fk", catalog_foreign_keys(raw, owners))))
+    found: dict[str, list[dict]] = {"column": [], "table": [], "key": [], "index": [], "fk": []}
+    for r in metadata.collect():
+        found[r.kind].append(json.loads(r.row))
+
+    comments = {r["table_name"]: r.get("comment") for r in found["table"]}
+    keys = {r["table_name"]: tuple(r["key_columns"]) for r in found["key"]}
     indexes: dict[str, list[IndexSpec]] = {}
-    for r in rows(catalog_indexes(raw, owners)):
-        indexes.setdefault(r.table_name, []).append(
-            IndexSpec(r.index_name, tuple((e.name, bool(e.desc)) for e in r.columns), bool(r.is_unique), r.comment))
+    for r in found["index"]:
+        indexes.setdefault(r["table_name"], []).append(
+            IndexSpec(r["index_name"], tuple((e["name"], bool(e["desc"])) for e in r["columns"]),
+                      bool(r["is_unique"]), r.get("comment")))
     fks: dict[str, list[ForeignKey]] = {}
-    for r in rows(catalog_foreign_keys(raw, owners)):
-        fks.setdefault(r.table_name, []).append(
-            ForeignKey(r.fk_name, r.table_name, tuple(r.columns), r.ref_table, tuple(r.ref_columns)))
+    for r in found["fk"]:
+        fks.setdefault(r["table_name"], []).append(
+            ForeignKey(r["fk_name"], r["table_name"], tuple(r["columns"]), r["ref_table"], tuple(r["ref_columns"])))
     by_table: dict[str, list[ColumnSpec]] = {}
     owner_of: dict[str, str] = {}
-    for r in cols:
-        owner_of[r.table_name] = r.owner
-        by_table.setdefault(r.table_name, []).append(ColumnSpec(
-            r.column_name, r.source_type, r.width, r.scale, bool(r.nullable), bool(r.primary_key), bool(r.autoinc),
-            r.default_expr, r.next_value, r.comment))
-    return {name: TableSpec(name, tuple(columns), keys.get(name, ()), tuple(sorted(indexes.get(name, []), key=lambda i: i.name)),
+    for r in sorted(found["column"], key=lambda r: (r["table_name"], r["column_id"])):
+        owner_of[r["table_name"]] = r["owner"]
+        by_table.setdefault(r["table_name"], []).append(ColumnSpec(
+            r["column_name"], r.get("source_type"), r.get("width"), r.get("scale"), bool(r["nullable"]),
+            bool(r["primary_key"]), bool(r["autoinc"]), r.get("default_expr"), r.get("next_value"), r.get("comment")))
+    return {name: TableSpec(name, tuple(columns), keys.get(name, ()),
+                            tuple(sorted(indexes.get(name, []), key=lambda i: i.name)),
                             tuple(sorted(fks.get(name, []), key=lambda f: f.name)), comments.get(name),
                             owner_of.get(name), db_id)
             for name, columns in by_table.items()}
