@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableshift import session
+from tableshift.operators.conform import one_pass
 from tableshift.operators.conform import quote_identifier as q
 from tableshift.spec import ForeignKey, TableSpec
 
@@ -46,7 +47,7 @@ def _keys(df: DataFrame, columns, names) -> DataFrame:
 def _blocking(child: DataFrame, fk: ForeignKey, parent_keys: DataFrame) -> DataFrame:
     """Child rows referencing ``parent_keys`` under ``fk``, counted per key."""
     names = [f"__k{i}" for i in range(len(fk.columns))]
-    counts = _keys(child, fk.columns, names).dropna().groupBy(*names).count()
+    counts = one_pass(_keys(child, fk.columns, names).dropna().groupBy(*names).count(), [*names, "count"])
     hit = counts.join(_keys(parent_keys, fk.ref_columns, names).distinct(), names, "left_semi")
     return hit.select(F.lit(fk.name).alias("fk_name"), F.lit(fk.table).alias("table_name"),
                       F.array(*[F.col(n).cast("bigint") for n in names]).alias("key"),

@@ -4,7 +4,9 @@ foreign keys, reported as DataFrames before the target database rejects the load
 Every check aggregates before it joins. Counting per key value first (with Spark's
 map-side partial aggregation) collapses a hot key -- one ward holding a tenth of all
 visits, one NULL id on a percent of rows -- to one row per task before any shuffle, so
-no task receives a skewed group and the joins that follow see distinct keys only.
+no task receives a skewed group and the joins that follow see distinct keys only. The
+aggregated keys pass through ``one_pass`` so the optimiser cannot move the join back
+below the aggregation onto the raw rows.
 Rows are never dropped or changed: the checks only read.
 """
 
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableshift.functions.text import iso_value
+from tableshift.operators.conform import one_pass
 from tableshift.operators.conform import quote_identifier as q
 from tableshift.spec import ForeignKey, TableSpec
 
@@ -86,8 +89,8 @@ def fk_orphans(child: DataFrame, parent: DataFrame, fk: ForeignKey) -> DataFrame
     """Child key values that match no parent key, with the number of child rows holding
     each. A child key with a NULL part is exempt; a NULL parent part matches nothing."""
     keys = [f"__k{i}" for i in range(len(fk.columns))]
-    child_keys = (child.select(*[F.col(q(c)).alias(k) for c, k in zip(fk.columns, keys)])
-                  .dropna().groupBy(*keys).count())
+    child_keys = one_pass(child.select(*[F.col(q(c)).alias(k) for c, k in zip(fk.columns, keys)])
+                          .dropna().groupBy(*keys).count(), [*keys, "count"])
     parent_keys = parent.select(*[F.col(q(c)).alias(k) for c, k in zip(fk.ref_columns, keys)]).dropna().distinct()
     return (child_keys.join(parent_keys, keys, "left_anti")
             .select(F.lit(fk.name).alias("fk_name"), F.lit(fk.table).alias("table_name"),
@@ -109,7 +112,8 @@ def orphan_rows(child: DataFrame, parent: DataFrame, fk: ForeignKey) -> DataFram
     matched against them, so a hot key that does have a parent is never shuffled into
     one task, and a small set of dangling keys is broadcast by adaptive execution."""
     keys = [f"__k{i}" for i in range(len(fk.columns))]
-    child_keys = child.select(*[F.col(q(c)).alias(k) for c, k in zip(fk.columns, keys)]).dropna().distinct()
+    child_keys = one_pass(child.select(*[F.col(q(c)).alias(k) for c, k in zip(fk.columns, keys)])
+                          .dropna().distinct(), keys)
     parent_keys = parent.select(*[F.col(q(c)).alias(k) for c, k in zip(fk.ref_columns, keys)]).dropna().distinct()
     dangling = child_keys.join(parent_keys, keys, "left_anti")
     cond = reduce(lambda a, b: a & b, [child[q(c)] == dangling[k] for c, k in zip(fk.columns, keys)])
