@@ -93,8 +93,21 @@ def iso_timestamp(c: Column) -> Column:
     return F.when(F.instr(s, ".") == 0, F.concat(s, F.lit(".000000"))).otherwise(F.rpad(s, 26, "0"))
 
 
+def plain_decimal(c: Column, dtype: T.DecimalType) -> Column:
+    """A decimal in plain notation at its declared scale. Spark's cast prints plain text
+    only in ANSI mode (outside it, ``1E-8`` style); ``format_number`` is plain in both,
+    less its grouping commas."""
+    from pyspark.sql import SparkSession
+
+    if SparkSession.active().conf.get("spark.sql.ansi.enabled", "true").lower() == "true":
+        return c.cast("string")
+    return F.replace(F.format_number(c, dtype.scale), F.lit(","), F.lit(""))
+
+
 def iso_value(c: Column, dtype: T.DataType) -> Column:
     """A value as plain text in the fixed formats, for keys and reports."""
+    if isinstance(dtype, T.DecimalType):
+        return plain_decimal(c, dtype)
     if isinstance(dtype, T.TimestampNTZType):
         return iso_timestamp(c)
     if isinstance(dtype, T.TimestampType):

@@ -164,7 +164,9 @@ def apply_key_update(tables: dict[str, DataFrame], specs: dict[str, TableSpec],
     """Re-key rows of ``table``: ``mapping`` has ``old_<c>`` and ``new_<c>`` for each key
     column ``c``, one row per old key. ``ON UPDATE`` CASCADE gives referencing rows the
     new key, SET NULL blanks the reference, RESTRICT and NO ACTION report the rows that
-    reference an old key. A self-reference gets both treatments on the same table."""
+    reference an old key. A self-reference gets both treatments on the same table. The
+    change is carried one level: a child whose re-keyed columns are themselves referenced
+    needs its own mapping, built from the result and applied the same way."""
     spark = mapping.sparkSession
     spec = specs[table]
     key = list(spec.primary_key)

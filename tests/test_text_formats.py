@@ -161,3 +161,15 @@ def test_dump_files_with_their_own_column_order(spark, tmp_path):
     good, rejects = tf.read_unload(spark, str(folder), spec, columns=["name", "id"], encoding="windows-1252")
     assert rejects.count() == 0
     assert sorted((r.id, r.name) for r in good.collect()) == [(1, "café"), (2, "x")]
+
+
+def test_decimals_stay_plain_without_ansi_mode(spark):
+    df = spark.sql("SELECT CAST(x AS DECIMAL(20,10)) AS d FROM VALUES (0.00000001), (0), (-1234567.5) AS t(x)")
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            lines = sorted(r.line for r in tf.render_copy_lines(df).collect())
+            assert lines == ["-1234567.5000000000", "0.0000000000", "0.0000000100"]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
