@@ -31,10 +31,9 @@ CP1252_SPECIALS, LATIN1_PLACEHOLDERS = _windows_1252_high_range()
 # Characters Windows-1252 can encode: ISO-8859-1 minus its C1 range, plus the specials.
 CP1252_ENCODABLE = "^[\\x{0}-\\x{7F}\\x{A0}-\\x{FF}" + CP1252_SPECIALS + "]*$"
 
-ASCII_COMPATIBLE = {"UTF-8", "US-ASCII", "ISO-8859-1"}
 
-
-def _canonical(charset: str) -> str:
+def canonical(charset: str) -> str:
+    """The standard name of a charset, e.g. ``WINDOWS-1252`` for ``cp1252``."""
     name = charset.strip().upper().replace("_", "-")
     if name in {"WINDOWS-1252", "CP1252", "CP-1252"}:
         return "WINDOWS-1252"
@@ -49,7 +48,7 @@ def _canonical(charset: str) -> str:
 
 def encodable(text: Column, charset: str) -> Column:
     """True where every character of ``text`` exists in ``charset``."""
-    cs = _canonical(charset)
+    cs = canonical(charset)
     if cs == "WINDOWS-1252":
         return text.rlike(CP1252_ENCODABLE)
     if cs == "ISO-8859-1":
@@ -61,7 +60,7 @@ def encodable(text: Column, charset: str) -> Column:
 
 def encode(text: Column, charset: str) -> Column:
     """The bytes of ``text`` in ``charset``; raises at run time on an unmappable character."""
-    cs = _canonical(charset)
+    cs = canonical(charset)
     if cs == "WINDOWS-1252":
         return F.encode(F.translate(text, CP1252_SPECIALS, LATIN1_PLACEHOLDERS), "ISO-8859-1")
     return F.encode(text, cs)
@@ -69,7 +68,7 @@ def encode(text: Column, charset: str) -> Column:
 
 def decode(data: Column, charset: str) -> Column:
     """Text from ``charset`` bytes."""
-    cs = _canonical(charset)
+    cs = canonical(charset)
     if cs == "WINDOWS-1252":
         return F.translate(F.decode(data, "ISO-8859-1"), LATIN1_PLACEHOLDERS, CP1252_SPECIALS)
     return F.decode(data, cs)
@@ -83,6 +82,6 @@ def char_of_code(hex_code: Column) -> Column:
 def transcode_lines(lines: Column, charset: str) -> Column:
     """Re-encode text so that a text sink writes ``charset`` bytes: the bytes are carried
     in a string column unchanged, which ``DataFrameWriter.text`` writes as they are."""
-    if _canonical(charset) == "UTF-8":
+    if canonical(charset) == "UTF-8":
         return lines
     return encode(lines, charset).cast("string")

@@ -158,7 +158,7 @@ def read_text_files(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
     from tableshift.functions import charset
 
     raw = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value"))
-    if charset._canonical(encoding) == "UTF-8":
+    if charset.canonical(encoding) == "UTF-8":
         return raw.select("file", F.col("value").alias("line"))
     return raw.select("file", charset.decode(F.col("value").cast(T.BinaryType()), encoding).alias("line"))
 

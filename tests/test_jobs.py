@@ -131,7 +131,7 @@ def test_export_three_tables(spark):
 
 
 def test_charset_names():
-    assert charset._canonical("cp1252") == "WINDOWS-1252"
+    assert charset.canonical("cp1252") == "WINDOWS-1252"
 
 
 def test_late_changes_export_writes_exactly_the_changed_rows(spark):
