@@ -2,9 +2,12 @@
 referential actions."""
 
 import datetime
+from collections import Counter
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tableshift.functions.defaults import apply_defaults
@@ -210,3 +213,28 @@ def test_key_update_cascades(clinic):
     visits = {r.id: (r.site, r.num) for r in result.tables["visit"].collect()}
     assert visits[2] == (5, 5) and visits[1] == (1, 1)
     assert (5, 5) in {(r.site, r.num) for r in result.tables["ward"].collect()}
+
+
+def _closure(rows, batch):
+    deleted = set(batch)
+    changed = True
+    while changed:
+        changed = False
+        for sid, boss in rows:
+            if boss in deleted and sid not in deleted:
+                deleted.add(sid)
+                changed = True
+    return deleted
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 40), st.one_of(st.none(), st.integers(0, 45))), min_size=5, max_size=60),
+       st.sets(st.integers(0, 40), min_size=1, max_size=4))
+def test_cascade_matches_brute_force_and_leaves_no_orphans(spark, rows, batch):
+    staff = spark.createDataFrame(rows, "id int, boss int")
+    keys = spark.createDataFrame([(b,) for b in batch], "id int")
+    result = apply_delete({"staff": staff}, SPECS, "staff", keys, [FK_STAFF_BOSS])
+    deleted = _closure(rows, batch)
+    kept = Counter((r.id, r.boss) for r in result.tables["staff"].collect())
+    assert kept == Counter((i, b) for i, b in rows if i not in deleted)
+    assert not {b for _, b in kept if b is not None} & deleted
