@@ -56,6 +56,18 @@ def late_changes_export(spark: SparkSession, folder: str, table: str = "visit",
     return files.read_manifest(spark, out)
 
 
+def load_plan(spark: SparkSession, folder: str, include: str = "ward,staff,visit",
+              mount_prefix: str = "/load") -> DataFrame:
+    """Export the allow-listed tables and return their manifest rows with each table's
+    load level from the foreign-key graph, so a bulk loader that loads level by level
+    never inserts a child before its parent. Tables on a cycle of foreign keys have
+    level NULL and must be loaded with deferred checks."""
+    manifest = export_tables_job(spark, folder, include, mount_prefix)
+    levels = (catalog.fk_load_order(catalog.load_catalog(spark, folder))
+              .filter(F.col("db_id") == clinic.DB_ID).select("table_name", "level"))
+    return manifest.join(levels, "table_name", "left").select("level", "table_name", "path", "rows")
+
+
 def hybrid_export(spark: SparkSession, folder: str, include: str = "ward,staff,visit",
                   mount_prefix: str = "/load", encoding: str = "UTF-8") -> DataFrame:
     """Spec from the catalog, rows from the source tables: read each table by its

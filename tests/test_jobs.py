@@ -153,3 +153,9 @@ def test_cluster_layout_is_sorted_and_ranked(spark):
         return (seen is not None, -(seen.toordinal() if seen else 0), vid is None, vid or 0)
 
     assert ordered == sorted(ordered, key=key)
+
+
+def test_load_plan_puts_parents_first(spark):
+    plan = {r.table_name: r.level for r in migrate.load_plan(spark, ODD).collect()}
+    assert set(plan) == {"ward", "staff", "visit"}
+    assert plan["ward"] < plan["visit"] and plan["staff"] < plan["visit"]

@@ -238,3 +238,18 @@ def test_cascade_matches_brute_force_and_leaves_no_orphans(spark, rows, batch):
     kept = Counter((r.id, r.boss) for r in result.tables["staff"].collect())
     assert kept == Counter((i, b) for i, b in rows if i not in deleted)
     assert not {b for _, b in kept if b is not None} & deleted
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 30), st.one_of(st.none(), st.integers(0, 35))), min_size=5, max_size=50),
+       st.sets(st.integers(0, 30), min_size=1, max_size=5))
+def test_rekey_leaves_no_new_orphans(spark, rows, moved):
+    staff = spark.createDataFrame(rows, "id int, boss int")
+    mapping = spark.createDataFrame([(m, -1 - m) for m in moved], "old_id int, new_id int")
+    result = apply_key_update({"staff": staff}, SPECS, "staff", mapping, [FK_STAFF_BOSS.with_actions(on_update="CASCADE")])
+    new = {m: -1 - m for m in moved}
+    expected = Counter((new.get(i, i), new.get(b, b) if b is not None else None) for i, b in rows)
+    assert Counter((r.id, r.boss) for r in result.tables["staff"].collect()) == expected
+    before = checks.fk_orphans(staff, staff, FK_STAFF_BOSS).count()
+    after = result.tables["staff"]
+    assert checks.fk_orphans(after, after, FK_STAFF_BOSS).count() == before
