@@ -143,10 +143,11 @@ def _set_null(child: DataFrame, fks, deleted) -> DataFrame:
     out = child
     for i, fk in enumerate(fks):
         flag = f"__hit{i}"
-        hit = (_keys(deleted[fk.ref_table], fk.ref_columns, fk.columns).distinct().withColumn(flag, F.lit(True)))
+        hit = _keys(deleted[fk.ref_table], fk.ref_columns, fk.columns).distinct().withColumn(flag, F.lit(True))
         out = out.join(hit, list(fk.columns), "left")
-        out = out.select(*[F.when(F.col(flag), F.lit(None).cast(child.schema[c].dataType)).otherwise(F.col(q(c))).alias(c)
-                           if c in fk.columns else F.col(q(c)) for c in child.columns])
+        blank = {c: F.lit(None).cast(child.schema[c].dataType) for c in fk.columns}
+        out = out.select(*[F.when(F.col(flag), blank[c]).otherwise(F.col(q(c))).alias(c) if c in blank
+                           else F.col(q(c)) for c in child.columns])
     return out
 
 

@@ -151,7 +151,8 @@ def catalog_indexes(raw: dict[str, DataFrame], owners=DEFAULT_OWNERS) -> DataFra
     """Secondary indexes (category 3) of tables created by ``owners``, keyed by table
     and name so that equal names on different tables stay apart. ``unique`` code 2
     is a unique index; codes 1 and 4 are not."""
-    tables = raw["systab"].join(_owners(raw, owners), ["db_id", "creator"]).select("db_id", "table_id", "table_name", "owner")
+    tables = (raw["systab"].join(_owners(raw, owners), ["db_id", "creator"])
+              .select("db_id", "table_id", "table_name", "owner"))
     idx = raw["sysidx"].filter(F.col("index_category") == 3)
     return (idx.join(tables, ["db_id", "table_id"])
             .join(index_columns(raw), ["db_id", "table_id", "index_id"])
