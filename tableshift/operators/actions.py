@@ -9,9 +9,9 @@ tables are returned unchanged together with the blocking rows.
 Cascades through the key graph, self-references included, run in rounds: each round
 finds the child keys reached from the previous round's newly deleted keys (a
 semi-join), drops keys already deleted (an anti-join), and checkpoints the small
-frontier; the loop ends when a round adds nothing. Child rows are never grouped into
-one task: joins are on key columns, with Spark's adaptive execution broadcasting a
-small batch and splitting a skewed hot key.
+frontier; the loop ends when a round adds nothing. Joins that must see every child row
+go through ``salted_join``, so a key holding a large share of the child rows is spread
+over many tasks instead of landing in one.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tableshift import session
 from tableshift.operators.conform import one_pass
+from tableshift.operators.skew import hot_keys, salted_join
 from tableshift.operators.conform import quote_identifier as q
 from tableshift.spec import ForeignKey, TableSpec
 
@@ -83,6 +84,7 @@ def apply_delete(tables: dict[str, DataFrame], specs: dict[str, TableSpec], tabl
     key_cols = {t: _key_columns(specs[t], fks, t) for t in tracked}
     deleted = {table: session.reliable_checkpoint(keys.select(*[q(c) for c in key_cols[table]]).dropna().distinct())}
     frontier = dict(deleted)
+    hot = {}  # hot child keys per cascading foreign key, found once
     rounds = 0
     while frontier and rounds < max_rounds:
         rounds += 1
@@ -91,7 +93,9 @@ def apply_delete(tables: dict[str, DataFrame], specs: dict[str, TableSpec], tabl
             if fk.on_delete != "CASCADE" or fk.ref_table not in frontier or fk.table not in tracked:
                 continue
             parent_keys = _keys(frontier[fk.ref_table], fk.ref_columns, fk.columns)
-            rows = tables[fk.table].join(parent_keys.distinct(), list(fk.columns), "left_semi")
+            if fk.name not in hot:
+                hot[fk.name] = hot_keys(tables[fk.table], fk.columns)
+            rows = salted_join(tables[fk.table], parent_keys.distinct(), fk.columns, "left_semi", hot=hot[fk.name])
             reached.setdefault(fk.table, []).append(rows.select(*[q(c) for c in key_cols[fk.table]]))
         frontier = {}
         for t, frames in reached.items():
@@ -120,7 +124,7 @@ def apply_delete(tables: dict[str, DataFrame], specs: dict[str, TableSpec], tabl
         if fk.on_delete == "CASCADE":
             child_keys = _keys(gone, fk.ref_columns, fk.columns).distinct()
             new_tables[fk.table] = _same_columns(
-                new_tables[fk.table].join(child_keys, list(fk.columns), "left_anti"), tables[fk.table])
+                salted_join(new_tables[fk.table], child_keys, fk.columns, "left_anti"), tables[fk.table])
         elif fk.on_delete == "SET_NULL":
             set_null.setdefault(fk.table, []).append(fk)
         elif fk.on_delete == "RESTRICT":
@@ -144,7 +148,7 @@ def _set_null(child: DataFrame, fks, deleted) -> DataFrame:
     for i, fk in enumerate(fks):
         flag = f"__hit{i}"
         hit = _keys(deleted[fk.ref_table], fk.ref_columns, fk.columns).distinct().withColumn(flag, F.lit(True))
-        out = out.join(hit, list(fk.columns), "left")
+        out = salted_join(out, hit, fk.columns, "left")
         blank = {c: F.lit(None).cast(child.schema[c].dataType) for c in fk.columns}
         out = out.select(*[F.when(F.col(flag), blank[c]).otherwise(F.col(q(c))).alias(c) if c in blank
                            else F.col(q(c)) for c in child.columns])
@@ -188,18 +192,17 @@ def apply_key_update(tables: dict[str, DataFrame], specs: dict[str, TableSpec],
 
 def _remap(df: DataFrame, columns, key, mapping: DataFrame, action: str) -> DataFrame:
     """Replace ``columns`` matching an old key by the new key (or NULL)."""
-    names = [f"__old{i}" for i in range(len(key))]
-    m = mapping.select(*[F.col(f"old_{k}").alias(n) for k, n in zip(key, names)],
+    m = mapping.select(*[F.col(f"old_{k}").alias(c) for k, c in zip(key, columns)],
                        *[F.col(f"new_{k}").alias(f"__new{i}") for i, k in enumerate(key)],
                        F.lit(True).alias("__mapped"))
-    cond = reduce(lambda a, b: a & b, [df[q(c)] == m[n] for c, n in zip(columns, names)])
-    joined = df.join(m, cond, "left")
+    joined = salted_join(df, m, columns, "left")
     pos = {c: i for i, c in enumerate(columns)}
     out = []
     for c in df.columns:
         if c in pos:
             replacement = F.lit(None) if action == "SET_NULL" else F.col(f"__new{pos[c]}")
-            out.append(F.when(F.col("__mapped"), replacement.cast(df.schema[c].dataType)).otherwise(df[q(c)]).alias(c))
+            out.append(F.when(F.col("__mapped"), replacement.cast(df.schema[c].dataType))
+                       .otherwise(F.col(q(c))).alias(c))
         else:
-            out.append(df[q(c)])
+            out.append(F.col(q(c)))
     return joined.select(*out)
