@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tableshift.functions.text import iso_value
 from tableshift.operators.conform import one_pass
 from tableshift.operators.conform import quote_identifier as q
+from tableshift.operators.skew import salted_join
 from tableshift.spec import ForeignKey, TableSpec
 
 
@@ -109,12 +110,14 @@ def orphan_rows(child: DataFrame, parent: DataFrame, fk: ForeignKey) -> DataFram
     """Child rows whose foreign key matches no parent key (NULL parts exempt).
 
     The dangling key values are found on distinct keys first; only then are child rows
-    matched against them, so a hot key that does have a parent is never shuffled into
-    one task, and a small set of dangling keys is broadcast by adaptive execution."""
+    matched against them, through ``salted_join``, so a dangling key that holds a large
+    share of the child rows is spread over many tasks, and a hot key that does have a
+    parent never reaches the row-level join at all."""
     keys = [f"__k{i}" for i in range(len(fk.columns))]
     child_keys = one_pass(child.select(*[F.col(q(c)).alias(k) for c, k in zip(fk.columns, keys)])
                           .dropna().distinct(), keys)
     parent_keys = parent.select(*[F.col(q(c)).alias(k) for c, k in zip(fk.ref_columns, keys)]).dropna().distinct()
-    dangling = child_keys.join(parent_keys, keys, "left_anti")
-    cond = reduce(lambda a, b: a & b, [child[q(c)] == dangling[k] for c, k in zip(fk.columns, keys)])
-    return child.join(dangling, cond, "left_semi")
+    dangling = child_keys.join(parent_keys, keys, "left_anti").select(
+        *[F.col(k).alias(c) for k, c in zip(keys, fk.columns)])
+    found = salted_join(child, dangling, fk.columns, "left_semi")
+    return found.select(*[F.col(q(c)) for c in child.columns])
