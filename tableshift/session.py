@@ -2,30 +2,23 @@
 
 Jobs that must cut lineage or stage output use folders under the session's
 ``spark.checkpoint.dir``, which on a cluster names shared storage every executor can
-reach. Only a local session without that setting gets a private temporary folder.
+reach. A session without that setting uses a folder in its warehouse.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set from ``spark.checkpoint.dir`` when needed."""
+    """The session's checkpoint folder: ``spark.checkpoint.dir``, or where that is unset a
+    folder in the session's warehouse."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-    elif sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tableshift-checkpoints-"))
-    else:
-        raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None)
+                            or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
     return sc.getCheckpointDir()
 
 
@@ -41,6 +34,15 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh scratch folder and read back. Like a reliable
+    checkpoint it cuts lineage and survives lost executors; it also takes less room, and later
+    reads fetch only the columns they need."""
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
