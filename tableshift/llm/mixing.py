@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tableshift import session
 
 WORD = r"[^\x20\x09-\x0D]+"
-GROUP = 1 << 16      # documents rounded together, about
+GROUP = 1 << 12      # documents rounded together, about
 FAN_IN = 1 << 12     # groups whose open documents are rounded together
 
 
