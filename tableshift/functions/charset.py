@@ -29,7 +29,7 @@ def _windows_1252_high_range() -> tuple[str, str]:
 CP1252_SPECIALS, LATIN1_PLACEHOLDERS = _windows_1252_high_range()
 
 # Characters Windows-1252 can encode: ISO-8859-1 minus its C1 range, plus the specials.
-CP1252_ENCODABLE = "^[\\x{0}-\\x{7F}\\x{A0}-\\x{FF}" + CP1252_SPECIALS + "]*$"
+CP1252_ENCODABLE = "^[\\x{0}-\\x{7F}\\x{A0}-\\x{FF}" + CP1252_SPECIALS + "]*\\z"
 
 
 def canonical(charset: str) -> str:
@@ -52,9 +52,9 @@ def encodable(text: Column, charset: str) -> Column:
     if cs == "WINDOWS-1252":
         return text.rlike(CP1252_ENCODABLE)
     if cs == "ISO-8859-1":
-        return text.rlike("^[\\x{0}-\\x{FF}]*$")
+        return text.rlike("^[\\x{0}-\\x{FF}]*\\z")
     if cs == "US-ASCII":
-        return text.rlike("^[\\x{0}-\\x{7F}]*$")
+        return text.rlike("^[\\x{0}-\\x{7F}]*\\z")
     return F.lit(True)
 
 

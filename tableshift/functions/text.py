@@ -67,17 +67,18 @@ COPY_UNESCAPES = {"b": "\b", "f": "\f", "n": "\n", "r": "\r", "t": "\t", "v": "\
 
 # Plain number text: an optional minus, digits, and for decimals an optional point
 # followed by digits; no exponent; spaces around are ignored.
-INT_TEXT = r"^\s*-?[0-9]+\s*$"
-DECIMAL_TEXT = r"^\s*-?[0-9]+(\.[0-9]+)?\s*$"
-FLOAT_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$|^\s*[+-]?(Infinity|NaN)\s*$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+INT_TEXT = r"^\s*-?[0-9]+\s*\z"
+DECIMAL_TEXT = r"^\s*-?[0-9]+(\.[0-9]+)?\s*\z"
+FLOAT_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z|^\s*[+-]?(Infinity|NaN)\s*\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 OFFSET_TEXT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
-               r"\s*(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
-HEX_TEXT = r"^([0-9A-Fa-f]{2})*$"
+               r"\s*(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z")
+HEX_TEXT = r"^([0-9A-Fa-f]{2})*\z"
 
 COPY_FIELDS = r"(?s)((?:[^,\\]++|\\.)*+),"
-DUMP_FIELDS = r"(?s)('(?:[^']++|'')*+'|[^,]*+),"
+# Fields end at commas outside single quotes, wherever in a field the quotes stand.
+DUMP_FIELDS = r"(?s)((?:[^',]++|'(?:[^']++|'')*+'|')*+),"
 
 
 def _replace_all(c: Column, pairs) -> Column:

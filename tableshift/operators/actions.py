@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableshift import session
+from tableshift.operators.checks import key_array, union_reports
 from tableshift.operators.conform import one_pass
 from tableshift.operators.skew import hot_keys, salted_join
 from tableshift.operators.conform import quote_identifier as q
@@ -51,12 +52,20 @@ def _blocking(child: DataFrame, fk: ForeignKey, parent_keys: DataFrame) -> DataF
     counts = one_pass(_keys(child, fk.columns, names).dropna().groupBy(*names).count(), [*names, "count"])
     hit = counts.join(_keys(parent_keys, fk.ref_columns, names).distinct(), names, "left_semi")
     return hit.select(F.lit(fk.name).alias("fk_name"), F.lit(fk.table).alias("table_name"),
-                      F.array(*[F.col(n).cast("bigint") for n in names]).alias("key"),
+                      key_array(hit, names).alias("key"),
                       F.col("count").alias("rows"))
 
 
 def _union(frames, spark):
-    return reduce(DataFrame.unionByName, frames) if frames else _blocking_schema(spark)
+    return union_reports(frames) if frames else _blocking_schema(spark)
+
+
+def _referenced(tables, gone: DataFrame, key, fk: ForeignKey) -> DataFrame:
+    """Values of the columns that ``fk`` references, in the deleted rows of its parent. They
+    are looked up in the parent where they are not part of its key."""
+    if set(fk.ref_columns) <= set(gone.columns):
+        return gone
+    return salted_join(tables[fk.ref_table], gone, key, "left_semi").select(*[q(c) for c in fk.ref_columns]).distinct()
 
 
 def _key_columns(spec: TableSpec, fks, table) -> list[str]:
@@ -69,13 +78,13 @@ def _key_columns(spec: TableSpec, fks, table) -> list[str]:
 
 
 def apply_delete(tables: dict[str, DataFrame], specs: dict[str, TableSpec], table: str, keys: DataFrame,
-                 fks=None, max_rounds: int = 10_000) -> ActionResult:
+                 fks=None) -> ActionResult:
     """Delete the rows of ``table`` whose key is in ``keys`` (columns named as the
     table's key) and carry the delete through ``fks`` (default: every declared key).
 
-    A child loses the rows whose reference matches a deleted parent key; a table that
-    is itself a cascading parent also loses every row whose key was deleted, so the
-    cascade can continue below it.
+    ``table`` loses every row with a deleted key; other tables lose the rows whose reference
+    matches a deleted parent row. A key that several rows share counts as deleted below it
+    once one of them is. A key may reference any unique columns of its parent.
     """
     spark = keys.sparkSession
     fks = list(fks if fks is not None else [fk for s in specs.values() for fk in s.foreign_keys])
@@ -85,14 +94,13 @@ def apply_delete(tables: dict[str, DataFrame], specs: dict[str, TableSpec], tabl
     deleted = {table: session.reliable_checkpoint(keys.select(*[q(c) for c in key_cols[table]]).dropna().distinct())}
     frontier = dict(deleted)
     hot = {}  # hot child keys per cascading foreign key, found once
-    rounds = 0
-    while frontier and rounds < max_rounds:
-        rounds += 1
+    while frontier:  # ends by itself: each round adds keys to the deleted ones
         reached: dict[str, list[DataFrame]] = {}
         for fk in fks:
             if fk.on_delete != "CASCADE" or fk.ref_table not in frontier or fk.table not in tracked:
                 continue
-            parent_keys = _keys(frontier[fk.ref_table], fk.ref_columns, fk.columns)
+            gone = _referenced(tables, frontier[fk.ref_table], key_cols[fk.ref_table], fk)
+            parent_keys = _keys(gone, fk.ref_columns, fk.columns)
             if fk.name not in hot:
                 hot[fk.name] = hot_keys(tables[fk.table], fk.columns)
             rows = salted_join(tables[fk.table], parent_keys.distinct(), fk.columns, "left_semi", hot=hot[fk.name])
@@ -107,20 +115,14 @@ def apply_delete(tables: dict[str, DataFrame], specs: dict[str, TableSpec], tabl
                 continue
             frontier[t] = fresh
             deleted[t] = session.reliable_checkpoint(deleted[t].unionByName(fresh)) if t in deleted else fresh
-    if frontier:
-        raise RuntimeError(f"cascade did not settle within {max_rounds} rounds")
 
     new_tables = dict(tables)
-    for t, gone in deleted.items():
-        new_tables[t] = _same_columns(tables[t].join(gone, key_cols[t], "left_anti"), tables[t])
-    blocking, set_null = [], {}
+    new_tables[table] = _same_columns(salted_join(tables[table], deleted[table], key_cols[table], "left_anti"), tables[table])
+    blocking, set_null, referenced = [], {}, {}
     for fk in fks:
         if fk.ref_table not in deleted:
             continue
-        gone = deleted[fk.ref_table]
-        parent_keys = _keys(gone, fk.ref_columns, fk.ref_columns) if set(fk.ref_columns) <= set(gone.columns) else None
-        if parent_keys is None:
-            continue
+        gone = referenced[fk] = _referenced(tables, deleted[fk.ref_table], key_cols[fk.ref_table], fk)
         if fk.on_delete == "CASCADE":
             child_keys = _keys(gone, fk.ref_columns, fk.columns).distinct()
             new_tables[fk.table] = _same_columns(
@@ -131,9 +133,9 @@ def apply_delete(tables: dict[str, DataFrame], specs: dict[str, TableSpec], tabl
             blocking.append(_blocking(tables[fk.table], fk, gone))
     for fk in fks:  # NO ACTION is judged after the cascades, on the rows that remain
         if fk.on_delete == "NO_ACTION" and fk.ref_table in deleted:
-            blocking.append(_blocking(new_tables[fk.table], fk, deleted[fk.ref_table]))
+            blocking.append(_blocking(new_tables[fk.table], fk, referenced[fk]))
     for t, t_fks in set_null.items():
-        new_tables[t] = _set_null(new_tables[t], t_fks, deleted)
+        new_tables[t] = _set_null(new_tables[t], t_fks, referenced)
     return _finish(tables, new_tables, blocking, deleted, spark)
 
 
@@ -143,11 +145,11 @@ def _same_columns(df: DataFrame, like: DataFrame) -> DataFrame:
     return df.select(*[F.col(q(c)) for c in like.columns])
 
 
-def _set_null(child: DataFrame, fks, deleted) -> DataFrame:
+def _set_null(child: DataFrame, fks, referenced) -> DataFrame:
     out = child
     for i, fk in enumerate(fks):
         flag = f"__hit{i}"
-        hit = _keys(deleted[fk.ref_table], fk.ref_columns, fk.columns).distinct().withColumn(flag, F.lit(True))
+        hit = _keys(referenced[fk], fk.ref_columns, fk.columns).distinct().withColumn(flag, F.lit(True))
         out = salted_join(out, hit, fk.columns, "left")
         blank = {c: F.lit(None).cast(child.schema[c].dataType) for c in fk.columns}
         out = out.select(*[F.when(F.col(flag), blank[c]).otherwise(F.col(q(c))).alias(c) if c in blank
@@ -169,25 +171,55 @@ def apply_key_update(tables: dict[str, DataFrame], specs: dict[str, TableSpec],
     """Re-key rows of ``table``: ``mapping`` has ``old_<c>`` and ``new_<c>`` for each key
     column ``c``, one row per old key. ``ON UPDATE`` CASCADE gives referencing rows the
     new key, SET NULL blanks the reference, RESTRICT and NO ACTION report the rows that
-    reference an old key. A self-reference gets both treatments on the same table. The
-    change is carried one level: a child whose re-keyed columns are themselves referenced
-    needs its own mapping, built from the result and applied the same way."""
+    reference an old key. A change carried into columns that other tables reference goes on
+    to those, level by level. Two new keys for one old key are an error."""
     spark = mapping.sparkSession
-    spec = specs[table]
-    key = list(spec.primary_key)
+    key = list(specs[table].primary_key)
     fks = list(fks if fks is not None else [fk for s in specs.values() for fk in s.foreign_keys])
-    fks = [fk for fk in fks if fk.ref_table == table and fk.table in tables and tuple(fk.ref_columns) == tuple(key)]
-    mapping = mapping.dropDuplicates([f"old_{c}" for c in key])
+    fks = [fk for fk in fks if fk.table in tables and fk.ref_table in tables]
+    old, new = [f"old_{c}" for c in key], [f"new_{c}" for c in key]
+    mapping = session.reliable_checkpoint(mapping.select(*old, *new).distinct())
+    if not mapping.groupBy(*old).count().filter("count > 1").isEmpty():
+        raise ValueError(f"{table}: the mapping gives an old key several new ones")
+    first_keys = mapping.select(*[F.col(o).alias(c) for o, c in zip(old, key)])
+    changes, steps, blocking = [(table, key, mapping)], [(table, key, key, mapping, "CASCADE")], []
+    while changes:
+        parent, columns, moved = changes.pop()
+        for fk in [fk for fk in fks if fk.ref_table == parent and set(fk.ref_columns) & set(columns)]:
+            pairs = _moved_references(tables[parent], columns, moved, fk.ref_columns)
+            if fk.on_update not in ("CASCADE", "SET_NULL"):
+                blocking.append(_blocking(tables[fk.table], fk, pairs.select(*[F.col(f"old_{c}").alias(c) for c in fk.ref_columns])))
+                continue
+            steps.append((fk.table, list(fk.columns), list(fk.ref_columns), pairs, fk.on_update))
+            below = [x for x in fks if x.ref_table == fk.table and set(x.ref_columns) & set(fk.columns)]
+            if fk.on_update == "CASCADE" and below:
+                carried = pairs.select(*[F.col(f"{side}_{r}").alias(f"{side}_{c}") for side in ("old", "new")
+                                         for r, c in zip(fk.ref_columns, fk.columns)])
+                carried = session.reliable_checkpoint(carried.join(
+                    tables[fk.table].select(*[F.col(q(c)).alias(f"old_{c}") for c in fk.columns]).distinct(),
+                    [f"old_{c}" for c in fk.columns], "left_semi").filter(
+                        reduce(lambda x, y: x | y, [F.col(f"old_{c}") != F.col(f"new_{c}") for c in fk.columns])))
+                if not carried.isEmpty():
+                    changes.append((fk.table, list(fk.columns), carried))
+    blocked = _finish(tables, tables, blocking, {table: first_keys}, spark)
+    if blocked.blocked:
+        return blocked
     new_tables = dict(tables)
-    new_tables[table] = _remap(tables[table], key, key, mapping, "CASCADE")
-    blocking = []
-    old_keys = mapping.select(*[F.col(f"old_{c}").alias(c) for c in key])
-    for fk in fks:
-        if fk.on_update in ("CASCADE", "SET_NULL"):
-            new_tables[fk.table] = _remap(new_tables[fk.table], fk.columns, key, mapping, fk.on_update)
-        else:
-            blocking.append(_blocking(tables[fk.table], fk, old_keys))
-    return _finish(tables, new_tables, blocking, {table: old_keys}, spark)
+    for name, columns, of, moved, action in steps:
+        new_tables[name] = _remap(new_tables[name], columns, of, moved, action)
+    return ActionResult(new_tables, blocked.blocking, False, {table: first_keys})
+
+
+def _moved_references(parent: DataFrame, columns, moved: DataFrame, wanted) -> DataFrame:
+    """Old and new values of the columns ``wanted`` of a parent whose ``columns`` change as
+    ``moved`` says: one row per old value."""
+    if list(columns) == list(wanted):
+        return moved
+    rows = parent.select(*{q(c): None for c in [*columns, *wanted]}).distinct()
+    renamed = moved.select(*[F.col(f"old_{c}").alias(c) for c in columns], *[f"new_{c}" for c in columns])
+    return rows.join(renamed, list(columns)).select(
+        *[F.col(q(c)).alias(f"old_{c}") for c in wanted],
+        *[F.col(f"new_{c}" if c in columns else q(c)).alias(f"new_{c}") for c in wanted]).distinct()
 
 
 def _remap(df: DataFrame, columns, key, mapping: DataFrame, action: str) -> DataFrame:

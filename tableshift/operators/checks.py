@@ -14,8 +14,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableshift.functions.text import iso_value
 from tableshift.operators.conform import one_pass
@@ -24,7 +25,10 @@ from tableshift.operators.skew import salted_join
 from tableshift.spec import ForeignKey, TableSpec
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
+def union_reports(frames: list[DataFrame]) -> DataFrame:
+    """All rows; where some keys are text and others integers, all become text."""
+    if len({f.schema["key"].dataType.simpleString() for f in frames if "key" in f.columns}) > 1:
+        frames = [f.withColumn("key", F.col("key").cast("array<string>")) for f in frames]
     return reduce(DataFrame.unionByName, frames)
 
 
@@ -41,11 +45,15 @@ def null_audit(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def null_audits(tables: dict[str, DataFrame], specs: dict[str, TableSpec]) -> DataFrame:
-    return _union([null_audit(tables[name], specs[name]) for name in tables])
+    return union_reports([null_audit(tables[name], specs[name]) for name in tables])
 
 
-def _key_array(columns) -> F.Column:
-    return F.array(*[F.col(f"__k{i}").cast("bigint") for i in range(len(columns))])
+def key_array(df: DataFrame, names: list[str]) -> Column:
+    """Key columns of ``df`` as one array: of integers if all are, else of text."""
+    types = [df.schema[n].dataType for n in names]
+    if all(isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)) for t in types):
+        return F.array(*[F.col(q(n)).cast("bigint") for n in names])
+    return F.array(*[iso_value(F.col(q(n)), t) for n, t in zip(names, types)])
 
 
 def pk_violations(df: DataFrame, spec: TableSpec, key=None) -> DataFrame:
@@ -56,10 +64,10 @@ def pk_violations(df: DataFrame, spec: TableSpec, key=None) -> DataFrame:
         raise ValueError(f"{spec.name} has no primary key")
     parts = [F.col(f"__k{i}") for i in range(len(key))]
     any_null = reduce(lambda a, b: a | b, [p.isNull() for p in parts])
-    return (df.select(*[F.col(q(c)).alias(f"__k{i}") for i, c in enumerate(key)])
-            .groupBy(*parts).count()
+    keys = df.select(*[F.col(q(c)).alias(f"__k{i}") for i, c in enumerate(key)])
+    return (keys.groupBy(*parts).count()
             .filter((F.col("count") > 1) | any_null)
-            .select(F.lit(spec.name).alias("table_name"), _key_array(key).alias("key"),
+            .select(F.lit(spec.name).alias("table_name"), key_array(keys, keys.columns).alias("key"),
                     F.when(any_null, "null").otherwise("duplicate").alias("reason"),
                     F.col("count").alias("rows")))
 
@@ -83,7 +91,7 @@ def unique_violations(df: DataFrame, spec: TableSpec, indexes=None) -> DataFrame
     if not frames:
         return df.sparkSession.createDataFrame(
             [], "table_name string, index_name string, key array<string>, rows bigint")
-    return _union(frames)
+    return union_reports(frames)
 
 
 def fk_orphans(child: DataFrame, parent: DataFrame, fk: ForeignKey) -> DataFrame:
@@ -95,7 +103,7 @@ def fk_orphans(child: DataFrame, parent: DataFrame, fk: ForeignKey) -> DataFrame
     parent_keys = parent.select(*[F.col(q(c)).alias(k) for c, k in zip(fk.ref_columns, keys)]).dropna().distinct()
     return (child_keys.join(parent_keys, keys, "left_anti")
             .select(F.lit(fk.name).alias("fk_name"), F.lit(fk.table).alias("table_name"),
-                    _key_array(keys).alias("key"), F.col("count").alias("rows")))
+                    key_array(child_keys, keys).alias("key"), F.col("count").alias("rows")))
 
 
 def all_fk_orphans(tables: dict[str, DataFrame], specs: dict[str, TableSpec]) -> DataFrame:
@@ -103,7 +111,7 @@ def all_fk_orphans(tables: dict[str, DataFrame], specs: dict[str, TableSpec]) ->
     frames = [fk_orphans(tables[fk.table], tables[fk.ref_table], fk)
               for spec in specs.values() for fk in spec.foreign_keys
               if fk.table in tables and fk.ref_table in tables]
-    return _union(frames)
+    return union_reports(frames)
 
 
 def orphan_rows(child: DataFrame, parent: DataFrame, fk: ForeignKey) -> DataFrame:

@@ -52,6 +52,9 @@ def conform_column(c: Column, source: T.DataType, col: ColumnSpec) -> tuple[Colu
         return c, F.lit(None).cast("string")
     value = c.try_cast(target)
     failed = c.isNotNull() & value.isNull()
+    if isinstance(target, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)) and isinstance(
+            source, (T.DecimalType, T.FloatType, T.DoubleType)):
+        failed = failed | (value != c)  # a fraction would be cut off
     numeric_to_numeric = isinstance(source, NUMERIC_SPARK) and isinstance(target, NUMERIC_SPARK)
     if numeric_to_numeric and isinstance(source, (T.FloatType, T.DoubleType)):
         kind = F.when(failed & (F.isnan(c) | (F.abs(c) == float("inf"))), "cast").when(failed, "precision")

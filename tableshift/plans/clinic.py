@@ -37,28 +37,23 @@ def raw_catalog(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return catalog.load_catalog(spark, folder)
 
 
-_SPECS: dict[tuple, dict[str, TableSpec]] = {}
-
-
-def all_specs(spark: SparkSession, folder: str) -> dict[str, TableSpec]:
-    """Specs of every owned base table of the database, from the folder's catalog. The
-    catalog of an extract does not change while it is migrated, so they are built once
-    per application and folder."""
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _SPECS:
-        _SPECS[key] = catalog.specs_from_catalog(raw_catalog(spark, folder), DB_ID)
-    return _SPECS[key]
+def specs(spark: SparkSession, folder: str, tables=DATA_TABLES) -> dict[str, TableSpec]:
+    """Specs of those of ``tables`` that the folder's catalog declares."""
+    found = catalog.specs_from_catalog(raw_catalog(spark, folder), DB_ID, tables)
+    return {name: found[name] for name in tables if name in found}
 
 
-def specs(spark: SparkSession, folder: str, tables=DATA_TABLES) -> dict[str, TableSpec]:
-    """Specs of those of ``tables`` that the catalog declares."""
-    every = all_specs(spark, folder)
-    return {name: every[name] for name in tables if name in every}
+def data_tables(spark: SparkSession, folder: str, tables=DATA_TABLES) -> dict[str, DataFrame]:
+    return session.read_tables(spark, folder, tables)
 
 
-def data_tables(spark: SparkSession, folder: str, tables=DATA_TABLES, spread_rows: bool = False
-                ) -> dict[str, DataFrame]:
-    return session.read_tables(spark, folder, tables, spread_rows)
+def accepted(good: DataFrame, rejects: DataFrame, label: str) -> DataFrame:
+    """``good``, once ``rejects`` is written and found empty; else an error that names the
+    folder with the rejected lines."""
+    found = session.stored(rejects, f"rejects-{label}")
+    if not found.isEmpty():
+        raise ValueError(f"{label}: lines rejected, see {found.inputFiles()[0].rpartition('/')[0]}")
+    return good
 
 
 def _union(frames) -> DataFrame:
@@ -141,7 +136,7 @@ def identity_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def _conform(spark: SparkSession, folder: str, table: str, accepted_out: str | None = None) -> DataFrame:
     spec = specs(spark, folder)[table]
-    good, rejects = conform(data_tables(spark, folder, [table], spread_rows=True)[table], spec)
+    good, rejects = conform(data_tables(spark, folder, [table])[table], spec)
     if accepted_out:
         good.write.mode("errorifexists").parquet(accepted_out)
     return rejects
@@ -187,8 +182,8 @@ def preload_report(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- identities and layout
 
 
-def _visit(spark: SparkSession, folder: str, spread_rows: bool = False) -> DataFrame:
-    return data_tables(spark, folder, ["visit"], spread_rows)["visit"]
+def _visit(spark: SparkSession, folder: str) -> DataFrame:
+    return data_tables(spark, folder, ["visit"])["visit"]
 
 
 def assign_identity(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,26 +219,24 @@ def cluster_by_index(spark: SparkSession, folder: str, index_name: str = "ix_vis
 
 def encode_copy_text(spark: SparkSession, folder: str) -> DataFrame:
     spec = specs(spark, folder, ["visit"])["visit"]
-    return tf.render_copy_lines(_visit(spark, folder, spread_rows=True), spec.names)
+    return tf.render_copy_lines(_visit(spark, folder), spec.names)
 
 
 def encode_quoted_text(spark: SparkSession, folder: str, null_token: str = "\\N") -> DataFrame:
     spec = specs(spark, folder, ["visit"])["visit"]
-    return tf.render_quoted_lines(_visit(spark, folder, spread_rows=True), spec.names, null_token)
+    return tf.render_quoted_lines(_visit(spark, folder), spec.names, null_token)
 
 
 def read_copy_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Visit's load text read back into typed rows (the rejects must be empty)."""
-    visit = _visit(spark, folder, spread_rows=True)
-    good, _rejects = tf.read_copy_lines(tf.render_copy_lines(visit), TableSpec.from_schema("visit", visit.schema))
-    return good
+    """Visit's load text read back into typed rows. Lines that don't parse are written to a
+    ``rejects`` folder beside the scratch data, and stop the job."""
+    visit = _visit(spark, folder)
+    return accepted(*tf.read_copy_lines(tf.render_copy_lines(visit), TableSpec.from_schema("visit", visit.schema)), "visit")
 
 
 def visit_dump_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    visit = _visit(spark, folder, spread_rows=True)
-    good, _rejects = tf.read_dump_lines(tf.render_dump_lines(visit), TableSpec.from_schema("visit", visit.schema),
-                                        keep=())
-    return good
+    visit = _visit(spark, folder)
+    return accepted(*tf.read_dump_lines(tf.render_dump_lines(visit), TableSpec.from_schema("visit", visit.schema), keep=()), "visit")
 
 
 def write_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,8 +260,8 @@ def dump_specs(spark: SparkSession, folder: str) -> dict[str, TableSpec]:
 
 def dump_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Lines of one table's dump files (``unload/<table>/...``)."""
-    return session.spread(spark.read.parquet(f"{folder}/unload_lines.parquet").filter(
-        F.col("file").startswith(f"unload/{table}/")))
+    return spark.read.parquet(f"{folder}/unload_lines.parquet").filter(
+        F.col("file").startswith(f"unload/{table}/"))
 
 
 def parsed_dump(spark: SparkSession, folder: str, table: str, spec: TableSpec | None = None) -> DataFrame:

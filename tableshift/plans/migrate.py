@@ -35,7 +35,7 @@ def export_tables_job(spark: SparkSession, folder: str, include: str = "ward,sta
     """Export the allow-listed data tables as load text; returns the manifest."""
     names = parse_include(include) or list(clinic.DATA_TABLES)
     specs = clinic.specs(spark, folder, names)
-    tables = clinic.data_tables(spark, folder, [n for n in names if n in specs], spread_rows=True)
+    tables = clinic.data_tables(spark, folder, [n for n in names if n in specs])
     out = out or session.scratch_dir(spark, "export")
     return files.export_tables(tables, specs, out, include, mount_prefix, encoding)
 
@@ -50,7 +50,7 @@ def late_changes_export(spark: SparkSession, folder: str, table: str = "visit",
     spec = clinic.specs(spark, folder, [table])[table]
     scan = spark.read.parquet(f"{folder}/{table}.parquet").filter(
         F.col(changed_column) >= F.lit(since).cast("timestamp_ntz"))
-    changed = project_columns(session.spread(scan), spec.names)
+    changed = project_columns(scan, spec.names)
     out = session.scratch_dir(spark, f"{table}-changes")
     files.export_table(tf.render_copy_lines(changed, spec.names), table, spec.names, out, mount_prefix, encoding)
     return files.read_manifest(spark, out)
@@ -76,7 +76,7 @@ def hybrid_export(spark: SparkSession, folder: str, include: str = "ward,staff,v
     names = parse_include(include) or list(clinic.DATA_TABLES)
     specs = clinic.specs(spark, folder, names)
     out = session.scratch_dir(spark, "hybrid")
-    tables = {n: project_columns(session.spread(spark.read.parquet(f"{folder}/{n}.parquet")), specs[n].names)
+    tables = {n: project_columns(spark.read.parquet(f"{folder}/{n}.parquet"), specs[n].names)
               for n in names}
     audits = checks.null_audits(tables, {n: specs[n] for n in names}).groupBy("table_name").agg(
         F.sum("null_rows").alias("null_cells"))
@@ -107,7 +107,7 @@ def catalog_driven_export(spark: SparkSession, folder: str, overrides: dict[str,
         bad = [c.name for c in specs[n].columns if not c.supported]
         if bad:
             raise ValueError(f"table {n}: unsupported column types in {bad}; pass an override spec")
-    data = {n: project_columns(session.spread(spark.read.parquet(f"{folder}/{n}.parquet")), specs[n].names)
+    data = {n: project_columns(spark.read.parquet(f"{folder}/{n}.parquet"), specs[n].names)
             for n in available}
     out = session.scratch_dir(spark, "catalog-export")
     manifest = files.export_tables(data, specs, out, None, mount_prefix)

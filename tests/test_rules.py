@@ -253,3 +253,66 @@ def test_rekey_leaves_no_new_orphans(spark, rows, moved):
     before = checks.fk_orphans(staff, staff, FK_STAFF_BOSS).count()
     after = result.tables["staff"]
     assert checks.fk_orphans(after, after, FK_STAFF_BOSS).count() == before
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 8])
+def test_ids_follow_the_order_behind_a_long_common_prefix(spark, partitions):
+    rows = [(None, "p" * 300 + f"{i:04}", 1000 - i) for i in range(400)]
+    df = spark.createDataFrame(rows, "id bigint, name string, later int").repartition(5)
+    found = identity.assign_identity(df, "id", 1, partitions=partitions).orderBy("id").collect()
+    assert [(r.id, r.name) for r in found] == [(i + 1, row[1]) for i, row in enumerate(rows)]
+
+
+def test_keys_of_text_and_dates_are_reported(spark):
+    spec = TableSpec("t", (ColumnSpec("k", "varchar", 9), ColumnSpec("d", "date")), primary_key=("k", "d"))
+    day = datetime.date(2024, 1, 2)
+    df = spark.createDataFrame([("a", day), ("a", day), ("b", None), ("c", day)], "k string, d date")
+    assert {(tuple(r.key), r.reason) for r in checks.pk_violations(df, spec).collect()} == {
+        (("a", "2024-01-02"), "duplicate"), (("b", None), "null")}
+    fk = ForeignKey("fk", "t", ("k",), "p", ("k",))
+    parents = spark.createDataFrame([("a",), ("b",)], "k string")
+    assert [(r.key, r.rows) for r in checks.fk_orphans(df, parents, fk).collect()] == [(["c"], 1)]
+
+
+def test_fractions_do_not_become_integers(spark):
+    spec = TableSpec("t", (ColumnSpec("n", "integer"),))
+    good, rejects = conform(spark.createDataFrame([(1.9,), (2.0,), (None,)], "n double"), spec)
+    assert {r.n for r in good.collect()} == {2, None} and [r.n for r in rejects.collect()] == [1.9]
+
+
+CHAIN = {"a": TableSpec("a", (ColumnSpec("id", "integer"), ColumnSpec("code", "integer")), primary_key=("id",)),
+         "b": TableSpec("b", (ColumnSpec("id", "integer"), ColumnSpec("of", "integer")), primary_key=("id",)),
+         "c": TableSpec("c", (ColumnSpec("id", "integer"), ColumnSpec("of", "integer")), primary_key=("id",))}
+
+
+def chain(spark, b, c):
+    return {"a": spark.createDataFrame([(1, 10), (2, 20)], "id int, code int"), "b": spark.createDataFrame(b, "id int, of int"),
+            "c": spark.createDataFrame(c, "id int, of int")}
+
+
+def test_actions_follow_keys_on_other_unique_columns(spark):
+    tables, gone = chain(spark, [(1, 10), (2, 20)], []), spark.createDataFrame([(1,)], "id int")
+    blocked = apply_delete(tables, CHAIN, "a", gone, [ForeignKey("f", "b", ("of",), "a", ("code",), on_delete="RESTRICT")])
+    assert blocked.blocked and [r.key for r in blocked.blocking.collect()] == [[10]]
+    blanked = apply_delete(tables, CHAIN, "a", gone, [ForeignKey("f", "b", ("of",), "a", ("code",), on_delete="SET_NULL")])
+    assert {tuple(r) for r in blanked.tables["b"].collect()} == {(1, None), (2, 20)}
+
+
+def test_unrelated_keys_do_not_change_a_delete(spark):
+    tables, gone = chain(spark, [(5, 1), (5, 2)], [(1, 5)]), spark.createDataFrame([(1,)], "id int")
+    down = ForeignKey("f", "b", ("of",), "a", ("id",), on_delete="CASCADE")
+    below = ForeignKey("g", "c", ("of",), "b", ("id",), on_delete="SET_NULL")
+    for fks in ([down], [down, below]):
+        assert [tuple(r) for r in apply_delete(tables, CHAIN, "a", gone, fks).tables["b"].collect()] == [(5, 2)]
+
+
+def test_key_changes_go_down_every_level(spark):
+    specs = CHAIN | {"b": TableSpec("b", CHAIN["b"].columns, primary_key=("of",))}
+    fks = [ForeignKey("f", "b", ("of",), "a", ("id",), on_update="CASCADE"), ForeignKey("g", "c", ("of",), "b", ("of",), on_update="CASCADE")]
+    tables = chain(spark, [(7, 1), (8, 2)], [(1, 1), (2, 2), (3, None)])
+    moved = spark.createDataFrame([(1, 101)], "old_id int, new_id int")
+    found = apply_key_update(tables, specs, "a", moved, fks).tables
+    assert {tuple(r) for r in found["b"].collect()} == {(7, 101), (8, 2)}
+    assert {tuple(r) for r in found["c"].collect()} == {(1, 101), (2, 2), (3, None)}
+    with pytest.raises(ValueError, match="several new"):
+        apply_key_update(tables, specs, "a", moved.union(spark.createDataFrame([(1, 102)], "a int, b int")), fks)

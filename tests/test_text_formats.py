@@ -173,3 +173,15 @@ def test_decimals_stay_plain_without_ansi_mode(spark):
             assert lines == ["-1234567.5000000000", "0.0000000000", "0.0000000100"]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_line_breaks_at_the_end_do_not_pass(spark):
+    """Values made up to end in a line break, and quotes within a field."""
+    spec = TableSpec("t", (ColumnSpec("photo", "long binary"), ColumnSpec("day", "date"), ColumnSpec("note", "varchar", 20)))
+    lines = [r"0xab\n,'2024-01-01',x", r"0xab,'2024-01-01\n',x", "0xab,'2024-01-01',x'a,b'"]
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file string, line_no long, line string")
+    good, rejects = tf.read_dump_lines(df, spec)
+    assert [(r.line_no, r.note) for r in good.collect()] == [(2, "x'a,b'")]
+    assert {r.line_no for r in rejects.collect()} == {0, 1}
+    one = spark.createDataFrame([("a\u2028",), ("a\n",)], "s string")
+    assert [r[0] for r in one.select(charset.encodable(F.col("s"), "cp1252")).collect()] == [False, True]
