@@ -181,13 +181,18 @@ def train(docs: DataFrame, *, per_language: int = 500, most_languages: int = 100
 
     Each model sees the whole texts of at most ``per_language`` documents, those with the
     smallest hash of their id. More than ``most_languages`` languages are an error."""
-    ranked = (docs.filter("lang is not null and text is not null").select("doc_id", "lang")
-              .groupBy("doc_id", "lang").count()
-              .select("doc_id", F.col("lang").alias("language"), F.expr(
-                  "row_number() over (partition by lang order by xxhash64(doc_id), doc_id)").alias("place"))
-              .filter(F.col("place") <= per_language))
-    if ranked.select("language").distinct().count() > most_languages:
+    named = docs.filter("lang is not null and text is not null").select("doc_id", F.col("lang").alias("language"))
+    sizes = named.groupBy("language").count().limit(most_languages + 1).collect()
+    if len(sizes) > most_languages:
         raise ValueError(f"more than {most_languages} languages in column lang")
+    # of a large language, only the lowest hashes are ranked: about twice as many as needed
+    steps = 1 << 40
+    cuts = docs.sparkSession.createDataFrame(
+        [(r.language, min(steps, (2 * per_language + 50) * steps // r["count"])) for r in sizes], "language string, cut long")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(steps))
+    ranked = (named.join(F.broadcast(cuts), "language").filter(place < F.col("cut")).select("doc_id", "language").distinct()
+              .withColumn("hash", place).withColumn("place", F.expr("row_number() over (partition by language order by hash, doc_id)"))
+              .filter(F.col("place") <= per_language).drop("hash"))
     rows = (docs.filter("text is not null").select("doc_id", "text", F.col("lang").alias("language"))
             .join(F.broadcast(ranked), ["doc_id", "language"]))
     found = rows.groupBy("language").applyInPandas(_fit_language, "language string, model binary").collect()
