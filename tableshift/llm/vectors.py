@@ -17,8 +17,9 @@ QUERIES_AT_ONCE = 1 << 11    # queries that meet one block of candidates
 BLOCK = 1 << 13              # candidates in a block
 FIRST_DEPTH = 16             # entries read first from each sorted list
 
-TABLES = 10                  # groups of projections whose cells bring candidates together
-PER_TABLE = 8                # projections that two vectors of a cell share
+TABLES = 12                  # groups of projections whose cells bring candidates together
+PER_TABLE = 10               # projections that two vectors of a cell share
+COUNTED = 64                 # projections whose windows are counted for each pair
 CELL = 2.0                   # width of a cell; projections of unit vectors have deviation 1
 WINDOW = 2.0                 # half width of a collision window, in deviations of the farthest links
 LARGEST_CELL = 1 << 12       # vectors compared in one group
@@ -124,7 +125,7 @@ def _unit(vectors: list[np.ndarray]) -> np.ndarray:
 def _cells(projected: np.ndarray, shift: np.ndarray) -> np.ndarray:
     """For each vector and table, a number for the cell that its projections fall into."""
     steps = np.floor((projected + shift) / CELL).astype(np.int64).reshape(len(projected), TABLES, PER_TABLE)
-    return (steps + 64 << np.arange(PER_TABLE) * 7).sum(axis=2)
+    return (steps + 16 << np.arange(PER_TABLE) * 5).sum(axis=2)
 
 
 def fewest_collisions(n: int, misses: float = 1e-4) -> int:
@@ -184,7 +185,7 @@ def near_duplicates(vectors: DataFrame, *, cosine: float = 0.98) -> DataFrame:
 
     Equal vectors are compared once. Vectors meet in the cells of several tables, each made of
     a few one-dimensional projections; pairs that collide in enough windows of all projections
-    are verified. A pair at the limit is missed by all tables with a chance below 0.001, nearer
+    are verified. A pair at the limit is missed by all tables with a chance of about 0.001, nearer
     pairs more rarely. Cells that hold many vectors are compared in parts."""
     taking_part = F.col("label").isNotNull() & usable(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
     classes = session.stored(vectors.filter(taking_part).groupBy("label", "embedding").agg(
@@ -220,7 +221,7 @@ def near_duplicates(vectors: DataFrame, *, cosine: float = 0.98) -> DataFrame:
                 directions, shift = _directions(int(length))
                 units = _unit(frame["embedding"].iloc[a:b].to_list())
                 projected = units @ directions
-                links, root = linked(units, projected, _cells(projected, shift), int(table), weight[a:b],
+                links, root = linked(units, projected[:, :COUNTED], _cells(projected, shift), int(table), weight[a:b],
                                      None if low == high else sides[a:b], cosine)
                 hit = np.flatnonzero(links)
                 out.append(np.stack([ids[a:b][hit], ids[a:b][root[hit]], links[hit]]))
