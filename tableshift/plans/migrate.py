@@ -158,3 +158,16 @@ def dump_to_load_files(spark: SparkSession, folder: str, mount_prefix: str = "/l
     return columns.join(wide, "table_name").select(
         "table_name", "columns", *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m)
                                    for m in ("rows", "rejected", "null_violations", "key_violations", "orphans")])
+
+
+def export_quoted_tables(spark: SparkSession, folder: str, null_token: str = "", out: str | None = None) -> DataFrame:
+    """The clinic's data tables exported as quoted text, which tells an empty text from NULL:
+    ``table_name`` and ``line`` of every row, read back from the files."""
+    out = out or session.scratch_dir(spark, "quoted")
+    specs, tables = clinic.specs(spark, folder), clinic.data_tables(spark, folder)
+    files.export_tables(tables, specs, out, render=lambda df: tf.render_quoted_lines(df, df.columns, null_token))
+    lines = spark.createDataFrame([], "table_name string, line string")
+    for name in sorted(files.exported_tables(spark, out)):
+        written = spark.read.option("lineSep", "\n").text(f"{out}/unloaded/{name}.dat")
+        lines = lines.union(written.select(F.lit(name), "value"))
+    return lines

@@ -159,3 +159,13 @@ def test_load_plan_puts_parents_first(spark):
     plan = {r.table_name: r.level for r in migrate.load_plan(spark, ODD).collect()}
     assert set(plan) == {"ward", "staff", "visit"}
     assert plan["ward"] < plan["visit"] and plan["staff"] < plan["visit"]
+
+
+def test_quoted_export_tells_empty_text_from_null(spark, tmp_path):
+    found = migrate.export_quoted_tables(spark, data_folder("odd"), out=f"{tmp_path}/out")
+    counts = {r.table_name: r["count"] for r in found.groupBy("table_name").count().collect()}
+    assert counts == {n: spark.read.parquet(f"{data_folder('odd')}/{n}.parquet").count() for n in ("ward", "staff", "visit")}
+    ward = spark.read.parquet(f"{data_folder('odd')}/ward.parquet").filter("name = 'x' or name is null").limit(1).collect()
+    for r in ward:
+        start = f"{r.site},{r.num}," + ('"x"' if r.name else "") + ","
+        assert found.filter((found.table_name == "ward") & found.line.startswith(start)).count() > 0

@@ -14,6 +14,7 @@ from tableshift.functions.defaults import apply_defaults
 from tableshift.operators import checks, identity
 from tableshift.operators.actions import apply_delete, apply_key_update
 from tableshift.operators.conform import conform, project_columns
+from tableshift.operators.merge import merge_changes
 from tableshift.spec import ColumnSpec, ForeignKey, IndexSpec, SequenceSpec, TableSpec
 
 TYPES_SPEC = TableSpec("types", (
@@ -316,3 +317,11 @@ def test_key_changes_go_down_every_level(spark):
     assert {tuple(r) for r in found["c"].collect()} == {(1, 101), (2, 2), (3, None)}
     with pytest.raises(ValueError, match="several new"):
         apply_key_update(tables, specs, "a", moved.union(spark.createDataFrame([(1, 102)], "a int, b int")), fks)
+
+
+def test_merged_changes_replace_rows_by_key(spark):
+    target = spark.createDataFrame([(1, "old"), (1, "old"), (2, "stays"), (None, "no key")], "id int, v string")
+    delta = spark.createDataFrame([(1, "new"), (3, "added"), (3, "added"), (None, "no key")], "id int, v string")
+    merged = merge_changes(target, delta, ["id"])
+    want = Counter([(1, "new"), (2, "stays"), (3, "added"), (3, "added"), (None, "no key"), (None, "no key")])
+    assert Counter(tuple(r) for r in merged.collect()) == want
