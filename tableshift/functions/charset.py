@@ -74,6 +74,17 @@ def decode(data: Column, charset: str) -> Column:
     return F.decode(data, cs)
 
 
+def decodable(data: Column, charset: str) -> Column:
+    """True where ``data`` is well-formed UTF-8, or holds no byte that Windows-1252 leaves
+    unassigned."""
+    cs = canonical(charset)
+    if cs == "UTF-8":
+        return F.is_valid_utf8(data.cast("string"))
+    if cs == "WINDOWS-1252":
+        return ~F.decode(data, "ISO-8859-1").rlike("[\\x{81}\\x{8D}\\x{8F}\\x{90}\\x{9D}]")
+    raise ValueError(f"no check for charset {charset}")
+
+
 def char_of_code(hex_code: Column) -> Column:
     """The Windows-1252 character of a two-digit hex byte code."""
     return F.translate(F.chr(F.conv(hex_code, 16, 10).cast("int")), LATIN1_PLACEHOLDERS, CP1252_SPECIALS)

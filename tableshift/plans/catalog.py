@@ -161,10 +161,9 @@ def catalog_indexes(raw: dict[str, DataFrame], owners=DEFAULT_OWNERS) -> DataFra
                     "columns", "comment"))
 
 
-def catalog_foreign_keys(raw: dict[str, DataFrame], owners=DEFAULT_OWNERS) -> DataFrame:
-    """Foreign keys whose parent table is created by ``owners``: child columns in the
-    order of the child index, paired position by position with the parent key's
-    columns. The catalog records no actions, so both are ``NO_ACTION``."""
+def foreign_keys_by_id(raw: dict[str, DataFrame], owners=DEFAULT_OWNERS) -> DataFrame:
+    """``catalog_foreign_keys`` with the ids of both tables, which stay apart where two owners
+    use one table name, and without actions."""
     cols = index_columns(raw).select("db_id", "table_id", "index_id",
                                      F.transform("columns", lambda e: e["name"]).alias("names"))
     child_index = (raw["sysidx"].filter(F.col("index_category") == 2)
@@ -185,8 +184,17 @@ def catalog_foreign_keys(raw: dict[str, DataFrame], owners=DEFAULT_OWNERS) -> Da
             .join(child_table, ["db_id", "foreign_table_id"])
             .join(child_cols, ["db_id", "foreign_table_id", "foreign_index_id"])
             .join(parent_cols, ["db_id", "primary_table_id", "primary_index_id"])
-            .select("db_id", "owner", "fk_name", "table_name", "columns", "ref_table", "ref_columns",
-                    F.lit("NO_ACTION").alias("on_update"), F.lit("NO_ACTION").alias("on_delete")))
+            .select("db_id", "owner", "fk_name", F.col("foreign_table_id").alias("table_id"), "table_name", "columns",
+                    F.col("primary_table_id").alias("ref_table_id"), "ref_table", "ref_columns"))
+
+
+def catalog_foreign_keys(raw: dict[str, DataFrame], owners=DEFAULT_OWNERS) -> DataFrame:
+    """Foreign keys whose parent table is created by ``owners``: child columns in the
+    order of the child index, paired position by position with the parent key's
+    columns. The catalog records no actions, so both are ``NO_ACTION``."""
+    return foreign_keys_by_id(raw, owners).select(
+        "db_id", "owner", "fk_name", "table_name", "columns", "ref_table", "ref_columns",
+        F.lit("NO_ACTION").alias("on_update"), F.lit("NO_ACTION").alias("on_delete"))
 
 
 def catalog_comments(raw: dict[str, DataFrame], owners=DEFAULT_OWNERS) -> DataFrame:
