@@ -1,10 +1,11 @@
 """Main text of web pages, by deducing the template that pages of one host share.
 
 Pages are read as tokens: their containers (elements that hold blocks, named by their path)
-and the texts outside the article. Tokens of a host that occur equally often on the same
-pages form a class. A class found on at least half of the pages belongs to the template if its
-tokens lie in containers that do. What the template does not explain are slots. The main text
-is the article, or, on pages that mark none, the slots of the template's fullest container.
+and all texts in them. Tokens of a host that occur equally often on the same pages form a
+class. A class found on at least half of the pages belongs to the template if its tokens lie in
+containers that do. What the template does not explain are slots. The main text is what stands
+in the slots of the template's fullest container. Tags check this: menus, forms and the like
+are left out, and an article that holds more text than those slots is taken whole.
 """
 
 from __future__ import annotations
@@ -23,11 +24,13 @@ from tableshift import session
 from tableshift.llm import urls
 
 FEW_HOSTS = 20_000     # hosts whose templates are sent to all tasks; more are joined
+FEWEST_PAGES = 3       # pages that show a token of a template; a text on two may be a copied passage
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)
     |<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)""", re.S | re.X)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NUMBER = re.compile(r"\d+")
 
 #: Elements whose content is not markup or never shown as text.
 _RAW = {"script", "style", "title", "textarea", "noscript", "iframe", "xmp", "noembed", "noframes"}
@@ -66,12 +69,14 @@ def _kind(name: str, attributes: str, outer: str) -> tuple[str, str]:
     """Label of an element, and its kind: that of what surrounds it, or ``furniture``,
     ``article`` or ``main``."""
     found = {a.lower(): x or y or z for a, x, y, z in _ATTRIBUTE.findall(attributes)} if attributes else {}
-    label = ".".join([name, *sorted((found.get("class") or "").split()), *(["#" + found["id"]] if found.get("id") else [])])
+    whole = name in ("html", "body", "article", "main")
+    # pages number their elements, and name themselves in the classes of these four
+    label = name if whole else _NUMBER.sub("0", ".".join(
+        [name, *sorted((found.get("class") or "").split()), *(["#" + found["id"]] if found.get("id") else [])]))
     if outer == "furniture":
         return label, outer
     words = {w.lower() for w in _WORD.findall(f"{found.get('class', '')} {found.get('id', '')}")}
     role = found.get("role", "").lower()
-    whole = name in ("html", "body", "article", "main")
     if name in _FURNITURE or role in _FURNITURE_ROLES or (words & _FURNITURE_WORDS and (not whole or words & {"comment", "comments"} and name == "article")):
         return label, "furniture"
     if outer != "article" and (name == "header" or words & _HEADER_WORDS and not whole):
@@ -133,18 +138,15 @@ def _digest(text: str) -> str:
     return "=" + xxhash.xxh64_hexdigest(text.encode("utf-8", "surrogatepass"))
 
 
-def tokens(page: str) -> dict[str, tuple[int, int]]:
-    """Occurrences and characters of each token that may belong to a template: containers of
-    text that is no furniture, and texts outside the article in their container."""
+def tokens(found: list[Block]) -> dict[str, tuple[int, int]]:
+    """Occurrences and characters of each token of a page: its containers, and the texts in
+    their container. Furniture counts no characters, so it is never the fullest slot."""
     count: Counter[str] = Counter()
     chars: Counter[str] = Counter()
-    for block in blocks(page):
-        if block.kind in ("body", "main"):
-            token = block.path + _digest(block.text)
+    for block in found:
+        for token in (block.path, block.path + _digest(block.text)):
             count[token] += 1
-            chars[token] += len(block.text)
-            count[block.path] += 1
-            chars[block.path] += len(block.text)
+            chars[token] += len(block.text) if block.kind != "furniture" else 0
     return {token: (n, chars[token]) for token, n in count.items()}
 
 
@@ -153,7 +155,8 @@ def deduce(found: pd.DataFrame) -> tuple[str | None, list[str]]:
     the texts that the template repeats. A class whose texts stand in a container that is not
     part of the template is not valid."""
     template: set[str] = set()
-    for _, members in sorted(found.groupby(["pages", "first_sum", "second_sum"]), key=lambda x: -x[0][0]):
+    # a container occurs at least as often as its texts, so its class comes first
+    for _, members in sorted(found.groupby(["pages", "times", "first_sum", "second_sum"]), key=lambda x: (-x[0][0], -x[0][1])):
         names = set(members["token"])
         if all(token.partition("=")[0] in template | names for token in names):
             template |= names
@@ -165,37 +168,39 @@ def deduce(found: pd.DataFrame) -> tuple[str | None, list[str]]:
 
 
 def main_text(page: str | None, slot: str | None, texts: set[str]) -> str:
-    """Main text of a page: its articles; else its main element or the template's fullest slots;
-    else all that is neither furniture nor part of the template."""
-    found = [b for b in blocks(page or "") if b.kind != "furniture"]
-    article = [b.text for b in found if b.kind == "article"]
-    if article:
-        return "\n".join(article)
-    found = [b for b in found if b.path + _digest(b.text) not in texts]
-    for part in ([b for b in found if b.kind == "main"], [b for b in found if slot and (b.path + ">").startswith(slot + ">")]):
-        if part:
-            return "\n".join(b.text for b in part)
-    return "\n".join(b.text for b in found)
+    """Main text of a page, without furniture and the texts of the template: the template's
+    fullest slots, or the articles (else the main element) if these hold more; without either,
+    all that is left."""
+    found = [b for b in blocks(page or "") if b.kind != "furniture" and b.path + _digest(b.text) not in texts]
+    slots = [b for b in found if slot and (b.path + ">").startswith(slot + ">")]
+    marked = [b for b in found if b.kind == "article"] or [b for b in found if b.kind == "main"]
+    part = max(slots, marked, key=lambda part: sum(len(b.text) for b in part))
+    return "\n".join(b.text for b in part or found)
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """Template of each host with at least three pages, from all rows of pages (``page_id``,
-    ``host``, ``html``): ``host``, ``slot`` and ``texts``."""
+    """Template of each host with at least three different pages, from all rows of pages
+    (``host``, ``html``): ``host``, ``slot`` and ``texts``. Pages that show the same text count
+    once, so that copies of a page do not make its text a template."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(host, page, token, n, chars) for host, page, text in zip(batch["host"], batch["page"], batch["html"], strict=True)
-                    for token, (n, chars) in [("", (1, 0)), *tokens(text or "").items()]]
+            rows = []
+            for host, text in zip(batch["host"], batch["html"], strict=True):
+                found = list(blocks(text or ""))
+                page = _digest("\n".join(b.text for b in found if b.kind != "furniture"))
+                rows += [(host, page, token, n, chars) for token, (n, chars) in [("", (1, 0)), *tokens(found).items()]]
             yield pd.DataFrame(rows, columns=["host", "page", "token", "n", "chars"])
 
-    seen = pages.select("host", F.xxhash64("page_id").alias("page"), "html").mapInPandas(
-        read, "host string, page long, token string, n long, chars long")
+    seen = (pages.select("host", "html").mapInPandas(read, "host string, page string, token string, n long, chars long")
+            .groupBy("host", "page", "token").agg(F.max("n").alias("n"), F.max("chars").alias("chars")))
 
     def vector(seed: int):  # equal for tokens that occur equally often on the same pages
         return F.sum(F.xxhash64("page", "n", F.lit(seed)).bitwiseAND(F.lit(0x7FFFFFFF)))
 
     counted = session.stored(seen.groupBy("host", "token").agg(
-        F.count("*").alias("pages"), F.sum("chars").alias("chars"), vector(1).alias("first_sum"), vector(2).alias("second_sum")), "tokens")
-    total = counted.filter("token = ''").select("host", F.col("pages").alias("all_pages")).filter("all_pages > 2")
+        F.count("*").alias("pages"), F.sum("n").alias("times"), F.sum("chars").alias("chars"), vector(1).alias("first_sum"), vector(2).alias("second_sum"))
+        .filter(F.col("pages") >= FEWEST_PAGES), "tokens")
+    total = counted.filter("token = ''").select("host", F.col("pages").alias("all_pages"))
     frequent = counted.filter("token != ''").join(total, "host").filter("2 * pages >= all_pages")
 
     def template(key: tuple[str], rows: pd.DataFrame) -> pd.DataFrame:

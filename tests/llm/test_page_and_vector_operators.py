@@ -124,3 +124,24 @@ def test_template_is_deduced_where_no_article_is_marked(spark):
     found = {r.page_id: r.text for r in pages.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert all(found[i].split("\n")[0] == f"story {i} " * 8 + f"story {i}" and "Our site" not in found[i] and "All rights" not in found[i] for i in range(6))
     assert found[50] == "Alone" and found[51] == ""
+
+
+def test_texts_that_a_host_repeats_in_its_articles_are_dropped(spark):
+    """Made-up pages: a notice and a share line without telling class names, in every article."""
+    def page(i, story):
+        return (f"<body class=page-{i}><article id=post-{i}><h1>Title {i}</h1><div class=zq{i}><p>Read this in our app</p></div>"
+                f"<p>{story}</p><p>Tell your friends</p></article></body>")
+
+    rows = [(i, f"http://a.example/{i}", page(i, f"story {i} goes on")) for i in range(6)]
+    rows += [(10 + i, f"http://copies.example/{i}", page(1, "one story")) for i in range(6)]     # one page under six addresses
+    found = {r.page_id: r.text for r in pages.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i}\nstory {i} goes on" for i in range(6)} | {
+        10 + i: "Title 1\nRead this in our app\none story\nTell your friends" for i in range(6)}
+
+
+def test_main_text_is_where_the_template_leaves_most_open(spark):
+    """Made-up pages whose only articles are short teasers beside the story."""
+    rows = [(i, f"http://a.example/{i}", f"<div class=x><p>{f'story {i} ' * 9}</p></div><div class=y><article>More on {i}</article></div>")
+            for i in range(4)]
+    found = {r.page_id: r.text for r in pages.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: (f"story {i} " * 9).strip() for i in range(4)}
