@@ -4,14 +4,16 @@ Every document of a source gets the same expected number of copies. Pivotal roun
 the fractions into whole numbers: two documents trade chances, weighed by their sizes, until
 one of them is settled, so the words taken from a source stay put while its documents are
 decided one after another. Groups of documents are rounded side by side; the one open
-document that each leaves is rounded again with those of other groups, up a tree.
+document that each leaves is rounded again with those of other groups, up a tree. The last open
+document of a source is decided by its chance, and shorter documents make up for the words that
+this adds or drops.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableshift import session
@@ -59,33 +61,50 @@ def settle(chance: np.ndarray, size: np.ndarray, random: np.random.Generator) ->
     return chance
 
 
-def finish(chance: np.ndarray, size: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Decide the last open document by its chance, then make up for the words that this adds
-    or drops: the largest documents that fit into the difference change sides."""
-    for last in np.flatnonzero((chance > 0) & (chance < 1)):
-        up = float(random.random() < chance[last])
-        missing = (chance[last] - up) * size[last]
-        chance[last] = up
-        side, away = (0.0, 1.0) if missing > 0 else (1.0, 0.0)
-        missing = abs(missing)
-        for k in np.argsort(-size, kind="stable"):
-            if k != last and chance[k] == side and 0 < size[k] <= missing:
-                chance[k] = away
-                missing -= size[k]
+def make_up(chance: np.ndarray, size: np.ndarray, missing: float) -> np.ndarray:
+    """Add ``missing`` words to what is taken, or drop them if negative: the largest documents
+    that fit into the difference change sides."""
+    side, away = (0.0, 1.0) if missing > 0 else (1.0, 0.0)
+    missing, chance = abs(missing), chance.copy()
+    for k in np.argsort(-size, kind="stable"):
+        if chance[k] == side and 0 < size[k] <= missing:
+            chance[k] = away
+            missing -= size[k]
     return chance
 
 
-def _round(rows: DataFrame, seed: int, level: int, last: bool) -> DataFrame:
+def _round(rows: DataFrame, seed: int, level: int) -> DataFrame:
     def settle_group(key: tuple[int, int], group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["place", "doc_id", "size"])
         random = np.random.default_rng([seed, level, key[0], key[1]])
-        size = group["size"].to_numpy(dtype=float)
-        chance = settle(group["chance"].to_numpy(), size, random)
-        return group.assign(chance=finish(chance, size, random) if last else chance)
+        return group.assign(chance=settle(group["chance"].to_numpy(), group["size"].to_numpy(dtype=float), random))
 
     return rows.groupBy("source_no", "leaf").applyInPandas(settle_group, rows.schema)
 
 
+def _made_up(settled: DataFrame, last: DataFrame) -> DataFrame:
+    """The settled documents of all first groups, changed to make up for the words that each
+    source misses (``source_no``, ``missing``; negative if it has too many).
+
+    The group with the most words in documents that fit goes first. Only if these are too few
+    does the next one take part, so few groups are read again."""
+    fits = (F.col("size") > 0) & (F.col("size") <= F.abs("missing")) & (F.col("chance") == F.when(F.col("missing") > 0, 0.0).otherwise(1.0))
+    room = settled.join(F.broadcast(last), "source_no").filter(fits).groupBy("source_no", "leaf", "missing").agg(F.sum("size").alias("room"))
+    before = F.coalesce(F.sum("room").over(Window.partitionBy("source_no").orderBy(F.desc("room"), "leaf")
+                                           .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = session.stored(room.withColumn("left", F.abs("missing") - before).filter("left > 0").select(
+        "source_no", "leaf", (F.signum("missing") * F.least("left", "room")).alias("missing")), "missing")
+
+    def change(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["place", "doc_id", "size"])
+        chance = make_up(group["chance"].to_numpy(), group["size"].to_numpy(dtype=float), group["missing"].iloc[0])
+        return group.assign(chance=chance).drop(columns="missing")
+
+    key = ["source_no", "leaf"]
+    changed = settled.join(F.broadcast(parts), key).select(*settled.columns, "missing").groupBy(key).applyInPandas(change, settled.schema)
+    return settled.join(F.broadcast(parts), key, "left_anti").select(settled.columns).union(changed)
+
+
 def mix(docs: DataFrame, *, weights: list[float], share: float = 1.5, most: float = 2.0, seed: int = 11,
         most_sources: int = 1_000_000) -> DataFrame:
     """How many copies of each row of docs (``doc_id``, ``text``, ``source``) the mix takes.
@@ -114,18 +133,23 @@ def mix(docs: DataFrame, *, weights: list[float], share: float = 1.5, most: floa
             .select("source_no", "doc_id", "size", "source_size", "target", "place",
                     F.floor("expected").cast("int").alias("copies"), (F.col("expected") - F.floor("expected")).alias("chance"),
                     F.expr("pmod(place, leaves)").alias("leaf")))
-    groups, level, parts = max([-(-r.n // GROUP) for r in sources], default=0), 0, []
     still_open = (F.col("chance") > 0) & (F.col("chance") < 1)
-    while True:
-        rows = session.stored(_round(rows, seed, level, groups <= 1), "rounded")
-        parts.append(rows.filter(~still_open))
-        if groups <= 1:
-            break
-        rows = rows.filter(still_open).withColumn("leaf", F.floor(F.col("leaf") / FAN_IN))
+    rounded = session.stored(_round(rows, seed, 0), "rounded")
+    settled, rows, parts = rounded.filter(~still_open), rounded.filter(still_open), []
+    groups, level = max([-(-r.n // GROUP) for r in sources], default=0), 0
+    while groups > 1:
         groups, level = -(-groups // FAN_IN), level + 1
+        rounded = session.stored(_round(rows.withColumn("leaf", F.floor(F.col("leaf") / FAN_IN)), seed, level), "rounded")
+        parts.append(rounded.filter(~still_open))
+        rows = rounded.filter(still_open)
+    # one open document a source is left
+    draw = F.pmod(F.xxhash64("source_no", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    last = session.stored(rows.withColumn("up", F.when(draw < F.col("chance"), 1.0).otherwise(0.0))
+                          .withColumn("missing", (F.col("chance") - F.col("up")) * F.col("size")), "last")
+    parts.append(last.withColumn("chance", F.col("up")).select(settled.columns))
     copies = (F.col("copies") + F.col("chance")).cast("int")
-    out = parts[0]
-    for part in parts[1:]:
+    out = _made_up(settled, last.select("source_no", "missing"))
+    for part in parts:
         out = out.union(part)
     return out.select("doc_id", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
 

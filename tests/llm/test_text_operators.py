@@ -163,6 +163,18 @@ def test_mix_reaches_targets_and_agrees_when_rerun(spark, monkeypatch):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix(docs.repartition(5), weights=[5.0, 2.0, 1.0]).collect()))
 
 
+@pytest.mark.parametrize("group", [64, 4096])
+def test_short_documents_make_up_for_a_long_one(spark, monkeypatch, group):
+    """Whether a source fills one group or many, and whatever the size of the other sources."""
+    monkeypatch.setattr(mixing, "GROUP", group)
+    sizes = {f"s{k}": [1500 + k] + [1 + i % 7 for i in range(900)] for k in range(6)} | {"large": [3] * 5000}
+    rows = [(1000 * k + i, "w " * n, source) for k, (source, found) in enumerate(sizes.items()) for i, n in enumerate(found)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.mix(docs, weights=[5.0, 2.0, 1.0], share=0.5).groupBy("source_size", "target").agg({"taken": "sum"}).collect()
+    assert len(found) == 7
+    assert all(abs(r["sum(taken)"] - r.target) <= 7 for r in found)
+
+
 def test_rounding_keeps_the_sum_and_the_odds():
     size = np.array([5.0, 1.0, 9.0, 2.0, 0.0, 7.0, 3.0])
     sums = np.zeros(len(size))
