@@ -31,10 +31,9 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group. Documents without
-    an id stay; rows that repeat an id stay or go together."""
-    copies = simhash.near_duplicates(docs, words=3, distance=2).filter("doc_id != component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate group: that with the smallest id, and among several
+    with this id the one with the smallest hash. Rows without an id come last."""
+    return simhash.one_of_each(docs, words=3, distance=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

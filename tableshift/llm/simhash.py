@@ -128,3 +128,23 @@ def near_duplicates(docs: DataFrame, *, words: int = 3, distance: int = 2) -> Da
     named = classes.join(found, F.col("id") == F.col("node"), "left").select(
         "fp", F.coalesce("component", "id").alias("component_id"))
     return marked.join(named, "fp").select("doc_id", "fp", "component_id")
+
+
+def one_of_each(docs: DataFrame, *, words: int = 3, distance: int = 2) -> DataFrame:
+    """docs (``doc_id``, ``text`` and any others) with exactly one row of each near-duplicate group.
+
+    The smallest doc_id is kept, NULL last; among different rows that share it, the one with the
+    smallest hash of all columns; of equal rows, one."""
+    columns = [docs[c] for c in docs.columns]
+    row = F.xxhash64(*columns, *(c.isNull() for c in columns))
+    marked = session.stored(docs.select(docs["doc_id"].alias("id"), row.alias("row"), fingerprint(docs["text"], words).alias("fp")), "fingerprints")
+    found = components(links(marked.select("fp", F.col("fp").alias("id")).distinct(), distance))
+    kinds = marked.groupBy("fp", "id", "row").agg(F.count("*").alias("n")).join(found, F.col("fp") == F.col("node"), "left")
+    first = session.stored(kinds.groupBy(F.coalesce("component", "fp").alias("group")).agg(
+        F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row", "n")).alias("first")).select("first.*"), "first")
+    repeated = session.stored(first.filter("n > 1"), "repeated")
+
+    def rows_of(kept: DataFrame) -> DataFrame:
+        return docs.join(kept, docs["doc_id"].eqNullSafe(kept["id"]) & (row == kept["row"]), "left_semi")
+
+    return rows_of(first.filter("n = 1")).union(rows_of(repeated).dropDuplicates())

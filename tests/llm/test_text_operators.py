@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 import xxhash
 
+import corpus_pipeline
 from tableshift.llm import bpe, groups, language, mixing, quality, simhash
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -113,6 +114,16 @@ def test_simhash_groups_match_brute_force(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    a, b, c, d = (" ".join(ENGLISH[k:] + GERMAN[:k]) for k in range(4))
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, a), (None, c), (None, c), (3, d), (4, d)]
+    docs = clashing(spark.createDataFrame([(i, text, "en", "s", 1) for i, text in rows], DOCS))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(1, a), (2, b), (None, c), (3, d)], key=str)
+    assert corpus_pipeline.drop_near_duplicates(spark, docs.limit(0), "").count() == 0
+
+
 @pytest.mark.parametrize("distance", [1, 2])
 def test_fingerprint_links_are_complete(spark, distance):
     random = np.random.default_rng(distance)
