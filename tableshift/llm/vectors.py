@@ -17,7 +17,7 @@ QUERIES_AT_ONCE = 1 << 11    # queries that meet one block of candidates
 BLOCK = 1 << 13              # candidates in a block
 FIRST_DEPTH = 16             # entries read first from each sorted list
 
-TABLES = 12                  # groups of projections whose cells bring candidates together
+TABLES = 13                  # groups of projections whose cells bring candidates together
 PER_TABLE = 10               # projections that two vectors of a cell share
 COUNTED = 64                 # projections whose windows are counted for each pair
 CELL = 2.0                   # width of a cell; projections of unit vectors have deviation 1
@@ -185,7 +185,7 @@ def near_duplicates(vectors: DataFrame, *, cosine: float = 0.98) -> DataFrame:
 
     Equal vectors are compared once. Vectors meet in the cells of several tables, each made of
     a few one-dimensional projections; pairs that collide in enough windows of all projections
-    are verified. A pair at the limit is missed by all tables with a chance of about 0.001, nearer
+    are verified. A pair at the limit is missed by all tables with a chance of about 0.0006, nearer
     pairs more rarely. Cells that hold many vectors are compared in parts."""
     taking_part = F.col("label").isNotNull() & usable(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
     classes = session.stored(vectors.filter(taking_part).groupBy("label", "embedding").agg(

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+from statistics import NormalDist
 
 import numpy as np
 import pytest
@@ -107,6 +108,13 @@ def test_vector_groups_match_brute_force(spark, monkeypatch, largest):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (len(near.get(i, [])), root[i]) for i in root}
 
 
+def test_links_at_the_limit_are_seldom_missed():
+    """Chance that two unit vectors of cosine 0.98 share a cell of no table."""
+    width = vectors.CELL / np.sqrt(2 - 2 * 0.98)    # in deviations of the difference of their projections
+    apart = 2 * (1 - NormalDist().cdf(width)) + 2 / (np.sqrt(2 * np.pi) * width) * (1 - np.exp(-width ** 2 / 2))
+    assert (1 - (1 - apart) ** vectors.PER_TABLE) ** vectors.TABLES < 0.0007
+
+
 def test_main_text_of_a_marked_article():
     page = """<!DOCTYPE html><title>T</title><script>var a = "<article>";</script><header><h1>Site</h1></header>
         <div id="cookie-notice">We use cookies</div><article class="post"><header><h1>Head &amp; line</h1></header>
