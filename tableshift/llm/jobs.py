@@ -9,7 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableshift.llm import bpe, language, mixing, pages, quality, simhash, urls, vectors, warc
+from tableshift import session
+from tableshift.llm import bpe, language, lexical, mixing, pages, quality, shards, simhash, urls, vectors, warc
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -91,3 +92,23 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page: ``page_id``, ``url``, ``text`` and ``n_chars``."""
     found = pages.extracted(_table(spark, folder, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def shard_documents(spark: SparkSession, folder: str, shard_count: int = 24) -> DataFrame:
+    """Write all documents into shards and read them back: ``doc_id``, ``size`` (UTF-8 bytes and 8
+    for the id), ``text_crc32``, ``law`` (what decides the shard), ``shard``, ``slot`` in it, and
+    ``grown_shard``, the document's shard if there were one more."""
+    rows = shards.assigned(_table(spark, folder, "documents").select("doc_id", "text"), ["doc_id"],
+                           [1.0] * shard_count, grown="grown_shard")
+    out = session.scratch_dir(spark, "shards")
+    shards.write(rows, out)
+    text = F.coalesce("text", F.lit(""))
+    return shards.read(spark, out, rows.schema).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best: ``item_id``, ``rank``, ``doc_id`` and
+    ``score``."""
+    return lexical.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
