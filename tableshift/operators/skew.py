@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from tableshift import session
 from tableshift.operators.conform import quote_identifier as q
 
+BROADCAST_BYTES = 64 << 20      # measured size up to which a table of keys is sent to every task
+
 
 def hot_keys(big: DataFrame, keys, partitions: int | None = None, factor: float = 2.0) -> DataFrame:
     """Key values of ``big`` holding more than ``factor`` times ``rows / partitions`` rows,
@@ -58,3 +60,11 @@ def salted_join(big: DataFrame, small: DataFrame, keys, how: str, partitions: in
                     .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.coalesce("__salts", F.lit(1)) - 1)))
                     .drop("__salts"))
     return salted_big.join(spread_small, [*keys, "__salt"], how).drop("__salt")
+
+
+def join_keys(big: DataFrame, small: DataFrame, keys, how: str) -> DataFrame:
+    """``salted_join`` for a ``small`` side that can be cheaply read twice: if it measures at most
+    ``BROADCAST_BYTES`` it is broadcast instead, and the rows of ``big`` stay where they are."""
+    width = reduce(lambda a, b: a + b, [F.coalesce(F.octet_length(F.col(q(c)).cast("string")), F.lit(0)) for c in small.columns])
+    size = small.agg(F.sum(width + 32)).first()[0] or 0
+    return big.join(F.broadcast(small), list(keys), how) if size <= BROADCAST_BYTES else salted_join(big, small, keys, how)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tableshift import session
 from tableshift.operators import checks, identity, layout
 from tableshift.operators.conform import conform, failure_reasons, project_columns
+from tableshift.operators.quarantine import quarantine
 from tableshift.plans import catalog
 from tableshift.sources import files, publish
 from tableshift.sources import textformats as tf
@@ -332,3 +333,12 @@ def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
                               {i.name: i.comment for i in spec.indexes if i.comment is not None})
         out.append(publish.read_comments(spark, f"{database}.{n}", n))
     return _union(out)
+
+
+# ---------------------------------------------------------------- what the target will take
+
+
+def quarantine_for_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Split ward, staff and visit into rows that the target accepts with all constraints on, and
+    rows that it would refuse. Returns the refused rows counted by table, reason and key."""
+    return quarantine(data_tables(spark, folder), specs(spark, folder), out or session.scratch_dir(spark, "for-load"))
