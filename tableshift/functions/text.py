@@ -222,6 +222,17 @@ def unescape_dump(content: Column) -> Column:
     return F.when(plain, content).otherwise(F.array_join(F.transform(tokens, token), ""))
 
 
+def dump_value(raw: Column) -> tuple[Column, Column]:
+    """Text of one dump field without quotes and escapes, NULL for an empty unquoted one, and
+    whether a quote stands where none may."""
+    n = F.char_length(raw)
+    quoted = raw.startswith("'") & raw.endswith("'") & (n >= 2)
+    content = F.substring(raw, F.lit(2), n - 2)
+    lone_quote = F.instr(F.replace(content, F.lit("''"), F.lit("")), "'") > 0
+    value = F.when(quoted, unescape_dump(content)).when(raw == "", F.lit(None).cast("string")).otherwise(raw)
+    return value, raw.startswith("'") & (~quoted | lone_quote)
+
+
 def parse_text(raw: Column, col, binary_prefix: str | None = None) -> tuple[Column, Column]:
     """Typed value and failure kind of one text field for a declared column.
 

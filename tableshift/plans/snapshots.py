@@ -7,13 +7,15 @@ says which column a cell belongs to, so one plan serves all tables of all databa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from tableshift import session
-from tableshift.functions import charset
-from tableshift.functions.text import iso_value
+from tableshift.functions import cells, charset, text
 from tableshift.operators.conform import one_pass
 from tableshift.operators.conform import quote_identifier as q
 from tableshift.plans import catalog, clinic
@@ -27,23 +29,34 @@ def _positions(raw: dict[str, DataFrame]) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("column_name", "at"))).alias("places"))
 
 
-def _key_cells(spark: SparkSession, folder: str, raw: dict[str, DataFrame], keys: DataFrame) -> DataFrame:
+def _source_text(c: Column, dtype: T.DataType) -> Column:
+    """A typed value as the source writes it into a text cell."""
+    return F.concat(F.lit("0x"), text.iso_value(c, dtype)) if isinstance(dtype, T.BinaryType) else text.iso_value(c, dtype)
+
+
+def _cells(spark: SparkSession, folder: str, raw: dict[str, DataFrame], used: set[tuple[int, str]]) -> DataFrame:
     """Rows of all tables with data: ``db_id``, ``table_id`` and ``cells``. Of tables stored
-    under their own name, only columns that occur in ``keys`` are read; other cells are NULL."""
+    under their own name, only the columns in ``used`` (table id and name) are read; other cells
+    are NULL."""
     named = (catalog.catalog_tables(raw).filter((F.col("db_id") == clinic.DB_ID) & F.col("table_name").isin(*clinic.DATA_TABLES))
              .join(_positions(raw), ["db_id", "table_id"]).select("table_id", "table_name", "places").collect())
-    used = {r[0] for r in keys.filter(F.col("db_id") == clinic.DB_ID)
-            .select(F.explode(F.concat("columns", "ref_columns"))).distinct().collect()}
     rows = (spark.read.parquet(f"{folder}/source_rows.parquet").select("db_id", "table_id", "cells")
             .filter((F.col("db_id") != clinic.DB_ID) | ~F.col("table_id").isin([r.table_id for r in named])))
     for r in named:
         table = clinic.data_tables(spark, folder, [r.table_name])[r.table_name]
-        cells = [iso_value(F.col(q(c)), table.schema[c].dataType) if c in used else F.lit(None).cast("string")
-                 for c in sorted(r.places, key=r.places.get)]
-        rows = rows.union(table.select(F.lit(clinic.DB_ID), F.lit(r.table_id), F.array(*cells)))
+        values = [_source_text(F.col(q(c)), table.schema[c].dataType) if (r.table_id, c) in used else F.lit(None).cast("string")
+                  for c in sorted(r.places, key=r.places.get)]
+        rows = rows.union(table.select(F.lit(clinic.DB_ID), F.lit(r.table_id), F.array(*values)))
     return rows
 
 
+def _columns_in(keys: DataFrame) -> set[tuple[int, str]]:
+    """Columns of the named tables that foreign keys use."""
+    own = keys.filter(F.col("db_id") == clinic.DB_ID)
+    sides = own.select("table_id", F.explode("columns")).union(own.select("ref_table_id", F.explode("ref_columns")))
+    return {tuple(r) for r in sides.distinct().collect()}
+
+
 def fk_orphans_by_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Child key values without a parent, for every declared foreign key of every database
     whose two tables have data, with the number of child rows that hold each.
@@ -53,7 +66,7 @@ def fk_orphans_by_catalog(spark: SparkSession, folder: str) -> DataFrame:
     value that most rows share is one row by then."""
     raw = catalog.load_catalog(spark, folder)
     keys = catalog.foreign_keys_by_id(raw)
-    rows = _key_cells(spark, folder, raw, keys)
+    rows = _cells(spark, folder, raw, _columns_in(keys))
     filled = rows.select("db_id", "table_id").distinct()
     child, parent = (_positions(raw).withColumnsRenamed({"table_id": i, "places": p})
                      for i, p in (("table_id", "child"), ("ref_table_id", "parent")))
@@ -79,18 +92,182 @@ def fk_orphans_by_catalog(spark: SparkSession, folder: str) -> DataFrame:
         "db_id", "table_id", "table_name", "fk_name", "ref_table", "key", "rows")
 
 
+def _dump_lines(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
+    """Raw dump lines with the columns of their file's row in ``files``, their charset (UTF-8 where
+    none is declared), their ``text``, NULL where they are not valid in it, and the other charset if
+    the line ``fits`` it instead."""
+    lines = spark.read.parquet(f"{folder}/unload_bytes.parquet").join(files, "file", "left")
+    data, legacy = F.col("line"), F.coalesce(F.lower("encoding") == "windows-1252", F.lit(False))
+    utf8, cp1252 = charset.decodable(data, "UTF-8"), charset.decodable(data, "windows-1252")
+    decoded = F.when(legacy & cp1252, charset.decode(data, "windows-1252")).when(~legacy & utf8, data.cast("string"))
+    fits = F.when(legacy & ~cp1252 & utf8, "UTF-8").when(~legacy & ~utf8 & cp1252, "windows-1252")
+    return lines.withColumns({"encoding": F.when(legacy, "windows-1252").otherwise("UTF-8"), "text": decoded, "fits": fits})
+
+
 def dump_encoding_detect(spark: SparkSession, folder: str) -> DataFrame:
     """Raw dump lines that are not valid in the charset declared for their file (UTF-8 where
     none is), and the other charset if the line ``fits`` it. All other lines are written as
     decoded text (``file``, ``line_no``, ``line``) to a scratch folder."""
-    files = spark.read.parquet(f"{folder}/unload_files.parquet").select(
-        "file", "db_id", "table_id", F.when(F.lower("encoding") == "windows-1252", "windows-1252").otherwise("UTF-8").alias("encoding"))
-    lines = (spark.read.parquet(f"{folder}/unload_bytes.parquet").join(files.distinct(), "file", "left")
-             .withColumn("encoding", F.coalesce("encoding", F.lit("UTF-8"))))
-    data, legacy = F.col("line"), F.col("encoding") == "windows-1252"
-    utf8, cp1252 = charset.decodable(data, "UTF-8"), charset.decodable(data, "windows-1252")
-    valid = F.when(legacy, cp1252).otherwise(utf8)
-    text = F.when(legacy, charset.decode(data, "windows-1252")).otherwise(data.cast("string"))
-    session.stored(lines.filter(valid).select("file", "line_no", text.alias("line")), "decoded-lines")
-    fits = F.when(legacy & utf8, "UTF-8").when(~legacy & cp1252, "windows-1252")
-    return lines.filter(~valid).select("file", "line_no", "db_id", "table_id", "encoding", fits.alias("fits"))
+    files = spark.read.parquet(f"{folder}/unload_files.parquet").select("file", "db_id", "table_id", "encoding").distinct()
+    lines = _dump_lines(spark, folder, files)
+    session.stored(lines.filter(F.col("text").isNotNull()).select("file", "line_no", F.col("text").alias("line")), "decoded-lines")
+    return lines.filter(F.col("text").isNull()).select("file", "line_no", "db_id", "table_id", "encoding", "fits")
+
+
+def _declared(raw: dict[str, DataFrame]) -> DataFrame:
+    """Every column of every table with its ``type`` as ``functions.cells`` reads it."""
+    return raw["systabcol"].join(raw["sysdomain"], ["db_id", "domain_id"], "left").select(
+        "db_id", "table_id", "column_id", "column_name", cells.column_type(F.col("domain_name"), F.col("width"), F.col("scale")).alias("type"),
+        (F.upper("nulls") == "N").alias("not_null"), (F.lower("default") == "autoincrement").alias("autoinc"), "max_identity")
+
+
+def _scales(declared: DataFrame) -> list[int]:
+    return sorted(r[0] for r in declared.filter("type.kind = 'decimal'").select("type.scale").distinct().collect())
+
+
+def _bound_lines(lines: DataFrame, scales: list[int]) -> DataFrame:
+    """Dump lines bound to the columns of their file: ``line`` becomes load text, and ``reasons`` says
+    why a line can't be loaded: ``file`` (not declared), ``charset``, ``field_count``, or a column and
+    what is wrong with its value."""
+    kept = ["file", "line_no", "db_id", "table_id", "layout"]
+    fields = text.split_dump_line(F.regexp_replace("text", r"\r\z", ""))
+    split = one_pass(lines, [*kept, F.col("line").alias("raw"), "columns", "text", fields.alias("fields")])
+
+    def cell(x: Column) -> Column:
+        value, misquoted = text.dump_value(x["fields"])
+        return F.struct(value.alias("cell"), misquoted.alias("misquoted"), x["columns"]["type"].alias("type"), x["columns"]["name"].alias("name"))
+
+    def judged(x: Column) -> Column:
+        found = cells.judged(x, scales)
+        return F.struct(found["text"].alias("text"), F.when(x["misquoted"], "cast").otherwise(found["reason"]).alias("reason"), x["name"].alias("name"))
+
+    fits = F.size("fields") == F.size("columns")
+    split = one_pass(split, [*kept, "raw", "text", "columns", fits.alias("fits"), F.when(fits, F.transform(F.arrays_zip("fields", "columns"), cell)).alias("cells")])
+    split = one_pass(split, [*kept, "raw", "text", "columns", "fits", F.transform("cells", judged).alias("cells")])
+    wrong = F.transform(F.filter("cells", lambda x: x["reason"].isNotNull()), lambda x: F.concat_ws(":", x["name"], x["reason"]))
+    reasons = (F.when(F.col("columns").isNull(), F.array(F.lit("file"))).when(F.col("text").isNull(), F.array(F.lit("charset")))
+               .when(~F.col("fits"), F.array(F.lit("field_count"))).otherwise(wrong))
+    return split.select(*kept, "raw", F.array_join(F.transform("cells", lambda x: x["text"]), ",").alias("line"), reasons.alias("reasons"))
+
+
+def raw_dump_migration(spark: SparkSession, folder: str, mount_prefix: str = "/load", out: str | None = None) -> DataFrame:
+    """Turn the raw dump files of all tables into UTF-8 load text in one go.
+
+    The schema is data here: each line meets the types of its file's columns in a join, so one plan and
+    the same few jobs serve any number of tables. Written under ``out``:
+
+    * ``unloaded``: load text, a folder per table, and in it one per order of columns,
+    * ``quarantine``: rejected lines as they were, with ``reasons``,
+    * ``manifest``: table, columns, path, encoding and rows of each text file.
+
+    Returns the accepted lines: ``file``, ``line_no`` and ``line``."""
+    out = out or session.scratch_dir(spark, "raw-dumps")
+    raw = catalog.load_catalog(spark, folder)
+    declared = _declared(raw)
+    files = spark.read.parquet(f"{folder}/unload_files.parquet").withColumn(
+        "layout", F.dense_rank().over(Window.partitionBy("db_id", "table_id").orderBy("columns")))
+    typed = (files.select("file", "db_id", "table_id", F.posexplode("columns").alias("at", "column_name"))
+             .join(declared, ["db_id", "table_id", "column_name"], "left").groupBy("file")
+             .agg(F.sort_array(F.collect_list(F.struct("at", F.col("column_name").alias("name"), "type"))).alias("types")))
+    any_text = F.from_json(F.lit('{"kind": "any"}'), cells.TYPE)
+    bound = F.transform("types", lambda c: F.struct(c["name"].alias("name"), F.coalesce(c["type"], any_text).alias("type")))
+    # stored, so that its size is known when it is joined with all lines
+    typed = session.stored(files.join(typed, "file").select("file", "db_id", "table_id", "layout", "encoding", bound.alias("columns")), "file-columns")
+
+    lines = session.stored(_bound_lines(_dump_lines(spark, folder, typed), _scales(declared)), "bound-lines")
+    good = F.size("reasons") == 0
+    accepted, place = lines.filter(good), ["db_id", "table_id", "layout"]
+    accepted.select(*place, "line").hint("rebalance", *place).write.partitionBy(*place).option("lineSep", "\n").text(f"{out}/unloaded")
+    lines.filter(~good).select("file", "line_no", "db_id", "table_id", "reasons", F.col("raw").alias("line")).write.parquet(f"{out}/quarantine")
+    written = (spark.read.schema("value string, db_id int, table_id int, layout int").option("lineSep", "\n").text(f"{out}/unloaded")
+               .groupBy(*place, F.col("_metadata.file_path").alias("path")).agg(F.count("*").alias("rows")))
+    named = files.select(*place, "columns").distinct().join(raw["systab"].select("db_id", "table_id", "table_name"), ["db_id", "table_id"])
+    written.join(named, place).select(
+        "db_id", "table_name", "columns", F.concat(F.lit(f"{mount_prefix}/unloaded"), F.element_at(F.split("path", "/unloaded"), -1)).alias("path"),
+        F.lit("UTF-8").alias("encoding"), "rows").write.parquet(f"{out}/manifest")
+    return accepted.select("file", "line_no", "line")
+
+
+def _rules(raw: dict[str, DataFrame], filled: DataFrame) -> DataFrame:
+    """What to look for in each table with data, as ``rules``: which cells form a ``key`` of what.
+
+    A foreign key is a key ``of`` the parent table, for the child's rows (``child`` is then set) as well
+    as for the parent's, so that both meet in one group."""
+    places = _positions(raw)
+    columns = catalog.index_columns(raw).select("db_id", "table_id", "index_id", F.transform("columns", lambda c: c["name"]).alias("names"))
+
+    def at(names: str, of: str = "places") -> Column:
+        return F.transform(names, lambda n: F.col(of)[n])
+
+    def rule(what: Column, of: Column, child: Column, key: Column) -> Column:
+        return F.struct(what.alias("what"), of.cast("int").alias("of"), child.cast("int").alias("child"), key.alias("at")).alias("rule")
+
+    keys = raw["sysidx"].filter("index_id = 0 or index_category = 3 and `unique` = 2").join(columns, ["db_id", "table_id", "index_id"]).join(
+        places, ["db_id", "table_id"]).select("db_id", "table_id", rule(
+            F.when(F.col("index_id") == 0, "key").otherwise(F.concat(F.lit("unique "), "index_id")), F.col("table_id"), F.lit(None), at("names")))
+    parents = places.withColumnsRenamed({"table_id": "ref_table_id", "places": "ref_places"})
+    links = (catalog.foreign_keys_by_id(raw).join(filled, ["db_id", "table_id"], "left_semi")
+             .join(filled.withColumnRenamed("table_id", "ref_table_id"), ["db_id", "ref_table_id"], "left_semi")
+             .join(places, ["db_id", "table_id"]).join(parents, ["db_id", "ref_table_id"])
+             .withColumn("what", F.concat(F.lit("row of "), at("ref_columns", "ref_places").cast("string"))))
+    children = links.select("db_id", "table_id", rule(F.col("what"), F.col("ref_table_id"), F.col("table_id"), at("columns")))
+    held = links.select("db_id", F.col("ref_table_id").alias("table_id"), rule(
+        F.col("what"), F.col("ref_table_id"), F.lit(None), at("ref_columns", "ref_places"))).distinct()
+    return keys.unionByName(children).unionByName(held).groupBy("db_id", "table_id").agg(F.collect_list("rule").alias("rules"))
+
+
+def snapshot_preload_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count and rows failing each pre-load check, for every table with data in any database.
+
+    All checks of all tables share one pass. A row gives its keys, each marked with what it is a key
+    of, and one entry for itself with its unfit values, NULLs and identity. These are counted together,
+    so a key that many rows hold is one row per task before it is shuffled."""
+    raw = catalog.load_catalog(spark, folder)
+    declared = _declared(raw)
+    key_columns = raw["sysidxcol"].select("db_id", "table_id", "column_id").distinct().withColumn("in_key", F.lit(True))
+    read = declared.filter(F.col("db_id") == clinic.DB_ID).join(key_columns, ["db_id", "table_id", "column_id"], "left").filter(
+        "in_key or not_null or autoinc or type.kind not in ('any', 'binary')")     # other cells can't fail
+    rows = _cells(spark, folder, raw, {tuple(r) for r in read.select("table_id", "column_name").collect()})
+    tables = declared.groupBy("db_id", "table_id").agg(F.sort_array(F.collect_list(F.struct(
+        "column_id", "type", "not_null", F.coalesce("autoinc", F.lit(False)).alias("autoinc"), "max_identity"))).alias("columns"))
+    filled = session.stored(rows.select("db_id", "table_id").distinct(), "filled-tables")
+    # stored, so that its size is known when it is joined with all rows
+    tables = session.stored(filled.join(tables, ["db_id", "table_id"]).join(_rules(raw, filled), ["db_id", "table_id"], "left"), "table-rules")
+
+    scales = _scales(declared)
+    unfit = F.exists(F.arrays_zip("cells", "columns"), lambda x: cells.judged(
+        F.struct(x["cells"].alias("cell"), x["columns"]["type"].alias("type")), scales)["reason"].isNotNull())
+    nulls = F.size(F.filter(F.arrays_zip("cells", "columns"), lambda x: x["cells"].isNull() & x["columns"]["not_null"]))
+    identity = F.array_max(F.transform(F.filter(F.arrays_zip("cells", "columns"), lambda x: x["columns"]["autoinc"]), lambda x: x["cells"].try_cast("bigint")))
+    found = F.transform("rules", lambda r: F.struct(
+        r["what"].alias("what"), r["of"].alias("of"), r["child"].alias("child"), F.transform(r["at"], lambda i: F.get("cells", i)).alias("key"),
+        F.lit(0).alias("unfit"), F.lit(0).alias("nulls"), F.lit(None).cast("bigint").alias("identity")))
+    itself = F.struct(F.lit("row").alias("what"), F.col("table_id").alias("of"), F.lit(None).cast("int").alias("child"), F.array().cast("array<string>").alias("key"),
+                      unfit.cast("int").alias("unfit"), nulls.alias("nulls"), identity.alias("identity"))
+    facts = rows.join(tables, ["db_id", "table_id"]).select("db_id", F.inline(F.concat(F.array(itself), F.coalesce(found, F.array().cast(
+        "array<struct<what:string,of:int,child:int,key:array<string>,unfit:int,nulls:int,identity:bigint>>")))))
+    partial_key = F.exists("key", lambda part: part.isNull())
+    counted = facts.filter(F.col("what").isin("row", "key") | ~partial_key).groupBy("db_id", "of", "what", "key", "child").agg(
+        F.count("*").alias("rows"), F.sum("unfit").alias("unfit"), F.sum("nulls").alias("nulls"), F.max("identity").alias("identity"))
+    own = F.col("child").isNull()
+    groups = one_pass(counted.groupBy("db_id", "of", "what", "key").agg(
+        F.coalesce(F.sum(F.when(own, F.col("rows"))), F.lit(0)).alias("own"), F.max("unfit").alias("unfit"), F.max("nulls").alias("nulls"),
+        F.max("identity").alias("identity"), F.collect_list(F.when(~own, F.struct("child", "rows"))).alias("children")),
+        ["db_id", "of", "what", "key", "own", "unfit", "nulls", "identity", "children"])
+    none, what, many = F.lit(0).cast("bigint"), F.col("what"), F.col("own") > 1
+
+    def count(table: Column, **figures: Column) -> Column:
+        names = ("rows", "rejected", "null_cells", "key_rows", "unique_rows", "orphan_rows", "identity")
+        return F.struct(table.alias("table_id"), *[figures.get(n, F.lit(None).cast("bigint") if n == "identity" else none).cast("bigint").alias(n) for n in names])
+
+    parts = (F.when(what == "row", F.array(count(F.col("of"), rows=F.col("own"), rejected=F.col("unfit"), null_cells=F.col("nulls"), identity=F.col("identity"))))
+             .when((what == "key") & (many | partial_key), F.array(count(F.col("of"), key_rows=F.col("own"))))
+             .when(what.startswith("unique ") & many, F.array(count(F.col("of"), unique_rows=F.col("own"))))
+             .when(what.startswith("row of ") & (F.col("own") == 0), F.transform("children", lambda c: count(c["child"], orphan_rows=c["rows"]))))
+    sums = groups.select("db_id", F.inline(parts)).groupBy("db_id", "table_id").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "rejected", "null_cells", "key_rows", "unique_rows", "orphan_rows")], F.max("identity").alias("identity"))
+    after = F.array_max(F.transform(F.filter("columns", lambda c: c["autoinc"]), lambda c: F.coalesce(c["max_identity"] + 1, F.lit(1).cast("bigint"))))
+    checks = ["rejected", "null_cells", "key_rows", "unique_rows", "orphan_rows"]
+    return (sums.join(tables, ["db_id", "table_id"]).join(raw["systab"].select("db_id", "table_id", "table_name"), ["db_id", "table_id"])
+            .select("db_id", "table_id", "table_name", "rows", *checks, F.when(after.isNotNull(), F.greatest(after, F.col("identity") + 1)).alias("next_id"),
+                    reduce(lambda a, b: a & b, [F.col(c) == 0 for c in checks]).alias("clean")))

@@ -74,14 +74,7 @@ def parse_dump_lines(lines: DataFrame, spec: TableSpec, keep=("file", "line_no")
     keep_cols = [F.col(q(k)) for k in keep]
     unquoted = []
     for i in range(n_cols):
-        raw = F.col(f"__f{i}")
-        n = F.char_length(raw)
-        quoted = raw.startswith("'") & raw.endswith("'") & (n >= 2)
-        content = F.substring(raw, F.lit(2), n - 2)
-        lone_quote = F.instr(F.replace(content, F.lit("''"), F.lit("")), "'") > 0
-        bad_quote = raw.startswith("'") & (~quoted | lone_quote)
-        value_text = (F.when(quoted, text.unescape_dump(content))
-                      .when(raw == "", F.lit(None).cast("string")).otherwise(raw))
+        value_text, bad_quote = text.dump_value(F.col(f"__f{i}"))
         unquoted += [value_text.alias(f"__t{i}"), bad_quote.alias(f"__bq{i}")]
     staged = fields.select(*keep_cols, "__line", "__count_ok", *unquoted)
     values, kinds = [], []
