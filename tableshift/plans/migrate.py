@@ -1,11 +1,12 @@
 """Whole migrations: bind data to declared schemas, check it, and write load text.
 
-Three ways in, matching how the source can be reached:
+Four ways in, matching how the source can be reached:
 
 * ``dump_to_load_files`` -- *script mode*: the source's dump files plus its catalog.
 * ``hybrid_export`` -- a declared spec plus rows read from the source tables.
 * ``catalog_driven_export`` -- everything from the source: specs built from the
   catalog, then every owned base table with data exported.
+* ``jdbc_migration`` -- the same straight from the live source, catalog included.
 
 Each writes one load-text folder per table and a manifest under a fresh output
 folder, keeps rows that fail NOT NULL or key checks (they are reported, not dropped),
@@ -18,14 +19,16 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tableshift import session
 from tableshift.operators import checks
-from tableshift.operators.conform import project_columns
+from tableshift.operators.conform import project_columns, target_identifier
+from tableshift.operators.conform import quote_identifier as q
 from tableshift.plans import catalog, clinic
-from tableshift.sources import files
+from tableshift.functions import types as st
+from tableshift.sources import files, jdbc
 from tableshift.sources import textformats as tf
 from tableshift.spec import TableSpec, parse_include
 
@@ -160,14 +163,52 @@ def dump_to_load_files(spark: SparkSession, folder: str, mount_prefix: str = "/l
                                    for m in ("rows", "rejected", "null_violations", "key_violations", "orphans")])
 
 
+def _split_column(spec: TableSpec) -> str | None:
+    """A whole-number column to divide a table by: an identity, else part of the primary key."""
+    whole = [c for c in spec.columns if c.logical_type in st.INTEGER_TYPES and (c.autoinc or c.name in spec.primary_key)]
+    return min(whole, key=lambda c: not c.autoinc).name if whole else None
+
+
+def jdbc_migration(spark: SparkSession, url: str, db_id: int = clinic.DB_ID, owners=catalog.DEFAULT_OWNERS, readers: int = 8,
+                   mount_prefix: str = "/load", out: str | None = None, properties=None) -> DataFrame:
+    """Migrate every owned base table that a live source holds, reading catalog and rows over JDBC.
+
+    Each table is read once, by ``readers`` queries of about equally many rows, and goes straight to
+    load text. The NULLs in its NOT NULL columns are counted on the way; their rows stay. Under ``out``
+    are ``unloaded`` with a folder per table, ``manifest``, and ``null_audit``. Returns the lines as
+    written: ``table_name`` and ``line``."""
+    out = out or session.scratch_dir(spark, "jdbc-migration")
+    held = {name.lower(): name for name in jdbc.table_names(spark, url, properties)}
+    raw = {name: session.stored(jdbc.read_jdbc(spark, url, target_identifier(held[name]), properties=properties), name)
+           for name in catalog.CATALOG_TABLES}
+    specs = {name: spec for name, spec in catalog.specs_from_catalog(raw, db_id, owners=owners).items() if name.lower() in held}
+    nulls = []
+    for name, spec in specs.items():
+        split = _split_column(spec)
+        rows = project_columns(jdbc.read_jdbc(spark, url, target_identifier(held[name.lower()]), split_column=split and target_identifier(split),
+                                              num_partitions=readers, properties=properties), spec.names)
+        seen = Observation(f"nulls of {name}")
+        counts = [F.count_if(F.col(q(c)).isNull()).alias(f"n{i}") for i, c in enumerate(spec.not_null)]
+        rows = rows.observe(seen, F.count("*").alias("rows"), *counts)
+        if files.export_table(tf.render_copy_lines(rows, spec.names), name, spec.names, out, mount_prefix):
+            nulls += [(name, c, seen.get[f"n{i}"]) for i, c in enumerate(spec.not_null)]
+    spark.createDataFrame(nulls, "table_name string, column_name string, null_rows bigint").write.parquet(f"{out}/null_audit")
+    return _written_lines(spark, out)
+
+
+def _written_lines(spark: SparkSession, out: str) -> DataFrame:
+    """``table_name`` and ``line`` of everything exported to ``out``."""
+    lines = spark.createDataFrame([], "table_name string, line string")
+    for name in sorted(files.exported_tables(spark, out)):
+        written = spark.read.option("lineSep", "\n").text(f"{out}/unloaded/{name}.dat")
+        lines = lines.union(written.select(F.lit(name), "value"))
+    return lines
+
+
 def export_quoted_tables(spark: SparkSession, folder: str, null_token: str = "", out: str | None = None) -> DataFrame:
     """The clinic's data tables exported as quoted text, which tells an empty text from NULL:
     ``table_name`` and ``line`` of every row, read back from the files."""
     out = out or session.scratch_dir(spark, "quoted")
     specs, tables = clinic.specs(spark, folder), clinic.data_tables(spark, folder)
     files.export_tables(tables, specs, out, render=lambda df: tf.render_quoted_lines(df, df.columns, null_token))
-    lines = spark.createDataFrame([], "table_name string, line string")
-    for name in sorted(files.exported_tables(spark, out)):
-        written = spark.read.option("lineSep", "\n").text(f"{out}/unloaded/{name}.dat")
-        lines = lines.union(written.select(F.lit(name), "value"))
-    return lines
+    return _written_lines(spark, out)
