@@ -6,8 +6,10 @@ from statistics import NormalDist
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tableshift.llm import pages, urls, vectors, warc
+from tests.compare import data_folder
 
 RULES = {"net/": "block", "example.net/en/": "allow", "org/fr/": "allow"}
 
@@ -134,8 +136,9 @@ def test_template_is_deduced_where_no_article_is_marked(spark):
     assert found[50] == "Alone" and found[51] == ""
 
 
-def test_texts_that_a_host_repeats_in_its_articles_are_dropped(spark):
-    """Made-up pages: a notice and a share line without telling class names, in every article."""
+def test_notices_that_a_host_repeats_in_its_articles_are_dropped(spark):
+    """Made-up pages: a notice without a telling class name in every article, and a line that could
+    be part of it."""
     def page(i, story):
         return (f"<body class=page-{i}><article id=post-{i}><h1>Title {i}</h1><div class=zq{i}><p>Read this in our app</p></div>"
                 f"<p>{story}</p><p>Tell your friends</p></article></body>")
@@ -143,10 +146,42 @@ def test_texts_that_a_host_repeats_in_its_articles_are_dropped(spark):
     rows = [(i, f"http://a.example/{i}", page(i, f"story {i} goes on")) for i in range(6)]
     rows += [(10 + i, f"http://copies.example/{i}", page(1, "one story")) for i in range(6)]     # one page under six addresses
     found = {r.page_id: r.text for r in pages.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found == {i: f"Title {i}\nstory {i} goes on" for i in range(6)} | {
+    assert found == {i: f"Title {i}\nstory {i} goes on\nTell your friends" for i in range(6)} | {
         10 + i: "Title 1\nRead this in our app\none story\nTell your friends" for i in range(6)}
 
 
+def page_texts(spark, html):
+    rows = [(i, f"http://a.example/{i}", h) for i, h in enumerate(html)]
+    found = pages.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    return [r.text for r in found]
+
+
+def test_articles_keep_what_they_share(spark):
+    """Made-up recipes with equal headings, updates of one story, and names that only look like furniture."""
+    recipes = [f"<nav>Home</nav><article><h1>Dish {i}</h1><section><h2>Ingredients</h2><ul><li>{i} eggs<li>salt</ul></section>"
+               f"<section><h2>Method</h2><p>Cook {i} minutes.</section></article>" for i in range(6)]
+    assert page_texts(spark, recipes) == [f"Dish {i}\nIngredients\n{i} eggs\nsalt\nMethod\nCook {i} minutes." for i in range(6)]
+    for wrapped in ("<p>The bridge is closed.</p><p>No one was hurt.</p>", "<div><p>The bridge is closed.</p><p>No one was hurt.</p></div>"):
+        updates = [f"<article><h1>Storm</h1><p>Update {i}</p>{wrapped}</article>" for i in range(3)]
+        assert page_texts(spark, updates) == [f"Storm\nUpdate {i}\nThe bridge is closed.\nNo one was hurt." for i in range(3)]
+    named = [f"<article><section id=search><h2 id=related-work>Related {i}</h2><p class=share-price>Up {i}</p></section></article>" for i in range(4)]
+    assert page_texts(spark, named) == [f"Related {i}\nUp {i}" for i in range(4)]
+    assert page_texts(spark, [f"<div><section id=search><h1>Search {i}</h1>text</section></div>" for i in range(4)]) == [f"Search {i}\ntext" for i in range(4)]
+
+
+def test_the_template_finds_articles_without_any_marks(spark):
+    """The given pages with every article made a plain div, and no class or id left."""
+    given = spark.read.parquet(f"{data_folder('sf0.01')}/pages.parquet")
+    plain = given.withColumn("html", F.regexp_replace(F.regexp_replace("html", "<(/?)(article|main)>", "<$1div>"), r' (class|id)="[^"]*"', ""))
+    with_marks, without = ({r.page_id: r.text for r in pages.extracted(x).collect()} for x in (given, plain))
+    assert sum(with_marks[i] == text for i, text in without.items()) >= 0.95 * len(without)
+
+
+def test_deeply_nested_pages_take_little_time_and_room():
+    page = "<div>" * 20_000 + "deep" + "<p>text" * 3
+    assert pages.main_text(page, None, set()) == "deep\ntext\ntext\ntext"
+
+
 def test_main_text_is_where_the_template_leaves_most_open(spark):
     """Made-up pages whose only articles are short teasers beside the story."""
     rows = [(i, f"http://a.example/{i}", f"<div class=x><p>{f'story {i} ' * 9}</p></div><div class=y><article>More on {i}</article></div>")
