@@ -6,10 +6,12 @@ CASCADE deletes or re-keys the child rows, SET NULL blanks their reference, REST
 and NO ACTION report the child rows that block the change. If anything blocks, the
 tables are returned unchanged together with the blocking rows.
 
-Cascades through the key graph, self-references included, run in rounds: each round
-finds the child keys reached from the previous round's newly deleted keys (a
-semi-join), drops keys already deleted (an anti-join), and checkpoints the small
-frontier; the loop ends when a round adds nothing. Joins that must see every child row
+Cascades through the key graph run in rounds: each round finds the child keys reached
+from the previous round's newly deleted keys (a semi-join), drops keys already deleted
+(an anti-join), and checkpoints the small frontier; the loop ends when a round adds
+nothing. A table that refers to itself is followed to the bottom at once (see
+``hierarchy``), so the rounds number as many as the tables in a row, not as the levels of
+a hierarchy. Joins that must see every child row
 go through ``salted_join``, so a key holding a large share of the child rows is spread
 over many tasks instead of landing in one.
 """
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from tableshift import session
 from tableshift.operators.checks import key_array, union_reports
 from tableshift.operators.conform import one_pass
+from tableshift.operators.hierarchy import descendants
 from tableshift.operators.skew import hot_keys, salted_join
 from tableshift.operators.conform import quote_identifier as q
 from tableshift.spec import ForeignKey, TableSpec
@@ -77,6 +80,16 @@ def _key_columns(spec: TableSpec, fks, table) -> list[str]:
     return list(refs[0]) if refs else []
 
 
+def _with_dependants(df: DataFrame, keys: DataFrame, own: list[ForeignKey]) -> DataFrame:
+    """``keys`` of ``df`` and all keys below them by the foreign keys ``own`` of ``df`` to itself."""
+    node = F.struct(*[F.col(q(c)) for c in keys.columns])
+    links = [df.select(node.alias("node"), F.when(reduce(lambda a, b: a & b, [F.col(q(c)).isNotNull() for c in fk.columns]), F.struct(
+        *[F.col(q(fk.columns[fk.ref_columns.index(k)])).cast(df.schema[k].dataType).alias(k) for k in keys.columns])).alias("parent")) for fk in own]
+    typed = F.struct(*[F.col(q(k)).cast(df.schema[k].dataType).alias(k) for k in keys.columns])
+    below = descendants(reduce(DataFrame.union, links), keys.select(typed.alias("node")))
+    return below.select(*[F.col("node")[k].cast(keys.schema[k].dataType).alias(k) for k in keys.columns]).dropna()
+
+
 def apply_delete(tables: dict[str, DataFrame], specs: dict[str, TableSpec], table: str, keys: DataFrame,
                  fks=None) -> ActionResult:
     """Delete the rows of ``table`` whose key is in ``keys`` (columns named as the
@@ -91,13 +104,20 @@ def apply_delete(tables: dict[str, DataFrame], specs: dict[str, TableSpec], tabl
     fks = [fk for fk in fks if fk.table in tables and fk.ref_table in tables]
     tracked = {table} | {fk.ref_table for fk in fks}  # tables whose deleted keys other tables may reference
     key_cols = {t: _key_columns(specs[t], fks, t) for t in tracked}
-    deleted = {table: session.reliable_checkpoint(keys.select(*[q(c) for c in key_cols[table]]).dropna().distinct())}
+    inner = {t: [fk for fk in fks if fk.on_delete == "CASCADE" and fk.table == fk.ref_table == t and set(fk.ref_columns) == set(key_cols[t])]
+             for t in tracked}
+
+    def whole(t: str, some: DataFrame) -> DataFrame:
+        return _with_dependants(tables[t], some, inner[t]) if inner[t] else some
+
+    first = keys.select(*[q(c) for c in key_cols[table]]).dropna().distinct()
+    deleted = {table: session.reliable_checkpoint(whole(table, first))}
     frontier = dict(deleted)
     hot = {}  # hot child keys per cascading foreign key, found once
     while frontier:  # ends by itself: each round adds keys to the deleted ones
         reached: dict[str, list[DataFrame]] = {}
         for fk in fks:
-            if fk.on_delete != "CASCADE" or fk.ref_table not in frontier or fk.table not in tracked:
+            if fk.on_delete != "CASCADE" or fk.ref_table not in frontier or fk.table not in tracked or fk in inner[fk.table]:
                 continue
             gone = _referenced(tables, frontier[fk.ref_table], key_cols[fk.ref_table], fk)
             parent_keys = _keys(gone, fk.ref_columns, fk.columns)
@@ -107,7 +127,7 @@ def apply_delete(tables: dict[str, DataFrame], specs: dict[str, TableSpec], tabl
             reached.setdefault(fk.table, []).append(rows.select(*[q(c) for c in key_cols[fk.table]]))
         frontier = {}
         for t, frames in reached.items():
-            fresh = reduce(DataFrame.unionByName, frames).dropna().distinct()
+            fresh = whole(t, reduce(DataFrame.unionByName, frames).dropna().distinct())
             if t in deleted:
                 fresh = fresh.join(deleted[t], key_cols[t], "left_anti")
             fresh = session.reliable_checkpoint(fresh)
