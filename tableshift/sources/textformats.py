@@ -17,11 +17,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
-from tableshift.functions import text
+from tableshift import session
+from tableshift.functions import charset, text
 from tableshift.functions import types as st
 from tableshift.operators.conform import quote_identifier as q
 from tableshift.operators.conform import one_pass, reasons_column
+from tableshift.operators.skew import join_keys
 from tableshift.spec import TableSpec
 
 
@@ -148,12 +151,29 @@ def read_text_files(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
     kept and decoded here, so single-byte charsets such as Windows-1252 need no legacy
     charset setting.
     """
-    from tableshift.functions import charset
+    return _read_lines(spark, path, encoding).select("file", "line")
 
-    raw = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value"))
-    if charset.canonical(encoding) == "UTF-8":
-        return raw.select("file", F.col("value").alias("line"))
-    return raw.select("file", charset.decode(F.col("value").cast(T.BinaryType()), encoding).alias("line"))
+
+def _read_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    """``read_text_files`` with the ``__block`` of its file that a line was read in, and numbers
+    ``__at`` that rise by one from line to line in a block."""
+    data = F.col("value") if charset.canonical(encoding) == "UTF-8" else charset.decode(F.col("value").cast(T.BinaryType()), encoding)
+    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("__block"),
+                                        F.monotonically_increasing_id().alias("__at"), data.alias("line"))
+
+
+def _read_files(spark: SparkSession, path: str, spec: TableSpec, encoding: str, parse) -> tuple[DataFrame, DataFrame]:
+    """``(good, rejects)`` of files, with ``file`` and ``line_no`` (from 1 in each file).
+
+    Lines are parsed once, in parallel blocks, and stored, since the blocks may be others when the files
+    are read again. Then the lines of each block are counted, and the counts of the blocks before it in
+    its file give the number of its first line."""
+    parsed = session.stored(parse(_read_lines(spark, path, encoding), spec, ("file", "__block", "__at")), "parsed-lines")
+    blocks = parsed.groupBy("file", "__block").agg(F.count("*").alias("n"), F.min("__at").alias("first"))
+    earlier = F.sum("n").over(Window.partitionBy("file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1))
+    starts = session.stored(blocks.select("file", "__block", (F.coalesce(earlier, F.lit(0)) - F.col("first") + 1).alias("__start")), "blocks")
+    numbered = join_keys(parsed, starts, ["file", "__block"], "left").withColumn("line_no", F.col("__start") + F.col("__at"))
+    return split_parsed(numbered, spec, ("file", "line_no"))
 
 
 def in_field_order(spec: TableSpec, columns=None) -> TableSpec:
@@ -171,13 +191,11 @@ def in_field_order(spec: TableSpec, columns=None) -> TableSpec:
 
 def read_unload(spark: SparkSession, path: str, spec: TableSpec, columns=None, encoding: str = "UTF-8"):
     """Read source dump files under ``path`` whose fields follow ``columns`` (default:
-    declared order). Returns ``(good, rejects)`` keyed by file."""
-    lines = read_text_files(spark, path, encoding)
-    return read_dump_lines(lines, in_field_order(spec, columns), keep=("file",))
+    declared order). Returns ``(good, rejects)`` keyed by ``file`` and ``line_no``."""
+    return _read_files(spark, path, in_field_order(spec, columns), encoding, parse_dump_lines)
 
 
 def read_copy_text(spark: SparkSession, path: str, spec: TableSpec, columns=None, encoding: str = "UTF-8"):
     """Read load-text files under ``path`` (the inverse of ``files.write_text``).
-    Returns ``(good, rejects)`` keyed by file."""
-    lines = read_text_files(spark, path, encoding)
-    return read_copy_lines(lines, in_field_order(spec, columns), keep=("file",))
+    Returns ``(good, rejects)`` keyed by ``file`` and ``line_no``."""
+    return _read_files(spark, path, in_field_order(spec, columns), encoding, parse_copy_lines)

@@ -185,3 +185,22 @@ def test_line_breaks_at_the_end_do_not_pass(spark):
     assert {r.line_no for r in rejects.collect()} == {0, 1}
     one = spark.createDataFrame([("a\u2028",), ("a\n",)], "s string")
     assert [r[0] for r in one.select(charset.encodable(F.col("s"), "cp1252")).collect()] == [False, True]
+
+
+def test_rejects_name_file_and_line_also_in_split_files(spark, tmp_path):
+    """Made-up dump files, read in blocks of a few lines each."""
+    spec = TableSpec("t", (ColumnSpec("id", "integer"), ColumnSpec("name", "varchar", 300)))
+    lines = {f"{f}.dat": [f"{i},'{'x' * (i % 200)}'" if i % 7 else f"bad {i}" if i % 2 else "" for i in range(1, n)] for f, n in (("a", 900), ("b", 40), ("c", 2))}
+    for name, some in lines.items():
+        (tmp_path / name).write_text("\n".join(some) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        assert spark.read.text(f"file://{tmp_path}").rdd.getNumPartitions() > 10
+        good, rejects = tf.read_unload(spark, f"file://{tmp_path}", spec)
+        found = {(r.file.rsplit("/", 1)[1], r.line_no): r.line for r in rejects.collect()}
+        numbers = sorted((r.file.rsplit("/", 1)[1], r.line_no, r.id) for r in good.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == {(name, i + 1): line for name, some in lines.items() for i, line in enumerate(some) if "," not in line}
+    assert numbers == [(name, i + 1, i + 1) for name, some in sorted(lines.items()) for i, line in enumerate(some) if "," in line]
