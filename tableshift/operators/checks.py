@@ -18,12 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tableshift import session
 from tableshift.functions.text import iso_value
 from tableshift.operators.conform import one_pass
 from tableshift.operators.conform import quote_identifier as q
-from tableshift.operators.skew import salted_join
+from tableshift.operators.skew import join_keys, salted_join
 from tableshift.spec import ForeignKey, TableSpec
 
+SHORT_TEXT = 64     # declared width up to which key text is shuffled as it is
+
 
 def union_reports(frames: list[DataFrame]) -> DataFrame:
     """All rows; where some keys are text and others integers, all become text."""
@@ -56,6 +59,25 @@ def key_array(df: DataFrame, names: list[str]) -> Column:
     return F.array(*[iso_value(F.col(q(n)), t) for n, t in zip(names, types)])
 
 
+def _repeated(keys: DataFrame, columns, spec: TableSpec) -> DataFrame:
+    """Values of ``keys`` that several rows hold or that have a NULL part, with their ``count``.
+
+    Where one of the ``columns`` may hold long text, rows are first counted by a 128-bit mark of
+    their key, so that only text which occurs again is shuffled and compared."""
+    parts = [F.col(c) for c in keys.columns]
+    any_null = reduce(lambda a, b: a | b, [p.isNull() for p in parts])
+    declared = {c.name: c for c in spec.columns}
+    long = [isinstance(keys.schema[k].dataType, (T.StringType, T.BinaryType)) and not 0 < (c in declared and declared[c].max_chars or 0) <= SHORT_TEXT
+            for k, c in zip(keys.columns, columns, strict=True)]
+    if any(long):
+        marks = ["__mark0", "__mark1"]
+        marked = keys.withColumns({m: F.xxhash64(F.lit(i), *parts) for i, m in enumerate(marks)})
+        again = session.stored(marked.groupBy(*marks).count().filter("count > 1").select(*marks), "repeated-marks")
+        held = join_keys(marked.filter(~any_null), again, marks, "left_semi")
+        keys = held.unionByName(marked.filter(any_null)).select(*parts)
+    return keys.groupBy(*parts).count().filter((F.col("count") > 1) | any_null)
+
+
 def pk_violations(df: DataFrame, spec: TableSpec, key=None) -> DataFrame:
     """Primary-key values held by more than one row or with a NULL part. NULL parts
     group together; ``rows`` counts every row of the group, exact repeats included."""
@@ -65,8 +87,7 @@ def pk_violations(df: DataFrame, spec: TableSpec, key=None) -> DataFrame:
     parts = [F.col(f"__k{i}") for i in range(len(key))]
     any_null = reduce(lambda a, b: a | b, [p.isNull() for p in parts])
     keys = df.select(*[F.col(q(c)).alias(f"__k{i}") for i, c in enumerate(key)])
-    return (keys.groupBy(*parts).count()
-            .filter((F.col("count") > 1) | any_null)
+    return (_repeated(keys, key, spec)
             .select(F.lit(spec.name).alias("table_name"), key_array(keys, keys.columns).alias("key"),
                     F.when(any_null, "null").otherwise("duplicate").alias("reason"),
                     F.col("count").alias("rows")))
@@ -81,10 +102,7 @@ def unique_violations(df: DataFrame, spec: TableSpec, indexes=None) -> DataFrame
         cols = [name for name, _ in index.columns]
         parts = [F.col(f"__k{i}") for i in range(len(cols))]
         frames.append(
-            df.select(*[F.col(q(c)).alias(f"__k{i}") for i, c in enumerate(cols)])
-            .dropna()
-            .groupBy(*parts).count()
-            .filter(F.col("count") > 1)
+            _repeated(df.select(*[F.col(q(c)).alias(f"__k{i}") for i, c in enumerate(cols)]).dropna(), cols, spec)
             .select(F.lit(spec.name).alias("table_name"), F.lit(index.name).alias("index_name"),
                     F.array(*[iso_value(p, types[c]) for p, c in zip(parts, cols)]).alias("key"),
                     F.col("count").alias("rows")))

@@ -325,3 +325,15 @@ def test_merged_changes_replace_rows_by_key(spark):
     merged = merge_changes(target, delta, ["id"])
     want = Counter([(1, "new"), (2, "stays"), (3, "added"), (3, "added"), (None, "no key"), (None, "no key")])
     assert Counter(tuple(r) for r in merged.collect()) == want
+
+
+def test_long_text_keys_repeat_as_short_ones_do(spark, monkeypatch):
+    rows = [(f"{'x' * (i % 5)}{i % 40}" if i % 9 else None, i % 3 or None, "same" * 50) for i in range(200)] + [("only once", 1, "other")]
+    df = spark.createDataFrame(rows, "name string, n int, body string")
+    spec = TableSpec("t", (ColumnSpec("name", "varchar", 64), ColumnSpec("n", "integer"), ColumnSpec("body", "varchar", 64)), primary_key=("name", "n"),
+                     indexes=(IndexSpec("u1", (("body", False),), True), IndexSpec("u2", (("name", False), ("body", False)), True)))
+    found = []
+    for limit in (64, 0):
+        monkeypatch.setattr(checks, "SHORT_TEXT", limit)
+        found.append([sorted(map(str, check(df, spec).collect())) for check in (checks.pk_violations, checks.unique_violations)])
+    assert found[0] == found[1] and all(found[0])
