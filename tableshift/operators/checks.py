@@ -20,9 +20,9 @@ from pyspark.sql import types as T
 
 from tableshift import session
 from tableshift.functions.text import iso_value
-from tableshift.operators.conform import one_pass
+from tableshift.operators.conform import conform_column, one_pass
 from tableshift.operators.conform import quote_identifier as q
-from tableshift.operators.skew import join_keys, salted_join
+from tableshift.operators.skew import join_keys
 from tableshift.spec import ForeignKey, TableSpec
 
 SHORT_TEXT = 64     # declared width up to which key text is shuffled as it is
@@ -51,6 +51,16 @@ def null_audits(tables: dict[str, DataFrame], specs: dict[str, TableSpec]) -> Da
     return union_reports([null_audit(tables[name], specs[name]) for name in tables])
 
 
+def row_counts(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """``rows``, those ``rejected`` because a value does not fit its type, and the ``null_cells`` in NOT
+    NULL columns, from one pass over the columns that can fail."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    kinds = [conform_column(F.col(q(c.name)), types[c.name], c)[1].isNotNull() for c in spec.columns]
+    nulls = reduce(lambda a, b: a + b, [F.col(q(c)).isNull().cast("bigint") for c in spec.not_null], F.lit(0).cast("bigint"))
+    return df.agg(F.count("*").alias("rows"), F.count_if(reduce(lambda a, b: a | b, kinds, F.lit(False))).alias("rejected"),
+                  F.coalesce(F.sum(nulls), F.lit(0)).alias("null_cells")).select(F.lit(spec.name).alias("table_name"), "*")
+
+
 def key_array(df: DataFrame, names: list[str]) -> Column:
     """Key columns of ``df`` as one array: of integers if all are, else of text."""
     types = [df.schema[n].dataType for n in names]
@@ -135,15 +145,15 @@ def all_fk_orphans(tables: dict[str, DataFrame], specs: dict[str, TableSpec]) ->
 def orphan_rows(child: DataFrame, parent: DataFrame, fk: ForeignKey) -> DataFrame:
     """Child rows whose foreign key matches no parent key (NULL parts exempt).
 
-    The dangling key values are found on distinct keys first; only then are child rows
-    matched against them, through ``salted_join``, so a dangling key that holds a large
-    share of the child rows is spread over many tasks, and a hot key that does have a
+    The dangling key values are found on distinct keys first and stored; only then are child
+    rows matched against them, without a shuffle where they are few. Else a dangling key that
+    holds a large share of the child rows is spread over many tasks. A hot key that does have a
     parent never reaches the row-level join at all."""
     keys = [f"__k{i}" for i in range(len(fk.columns))]
     child_keys = one_pass(child.select(*[F.col(q(c)).alias(k) for c, k in zip(fk.columns, keys)])
                           .dropna().distinct(), keys)
     parent_keys = parent.select(*[F.col(q(c)).alias(k) for c, k in zip(fk.ref_columns, keys)]).dropna().distinct()
-    dangling = child_keys.join(parent_keys, keys, "left_anti").select(
-        *[F.col(k).alias(c) for k, c in zip(keys, fk.columns)])
-    found = salted_join(child, dangling, fk.columns, "left_semi")
+    dangling = session.stored(child_keys.join(parent_keys, keys, "left_anti").select(
+        *[F.col(k).alias(c) for k, c in zip(keys, fk.columns)]), "dangling-keys")
+    found = join_keys(child, dangling, fk.columns, "left_semi")
     return found.select(*[F.col(q(c)) for c in child.columns])

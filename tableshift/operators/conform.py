@@ -81,14 +81,6 @@ def reasons_column(kinds: list[tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*[F.when(k.isNotNull(), F.concat(F.lit(name + ":"), k)) for name, k in kinds]))
 
 
-def failure_reasons(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Only the ``reasons`` column of ``conform``, one row per input row. Columns whose
-    type cannot fail are not referenced, so a scan reads just the columns with checks."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    kinds = [(c.name, conform_column(F.col(quote_identifier(c.name)), types[c.name], c)[1]) for c in spec.columns]
-    return df.select(reasons_column(kinds).alias("reasons"))
-
-
 def conform(df: DataFrame, spec: TableSpec, keep=()) -> tuple[DataFrame, DataFrame]:
     """Cast ``df`` to ``spec``.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tableshift import session
 from tableshift.operators import checks, identity, layout
-from tableshift.operators.conform import conform, failure_reasons, project_columns
+from tableshift.operators.conform import conform, project_columns
 from tableshift.operators.quarantine import quarantine
 from tableshift.plans import catalog
 from tableshift.sources import files, publish
@@ -48,11 +48,12 @@ def data_tables(spark: SparkSession, folder: str, tables=DATA_TABLES) -> dict[st
     return session.read_tables(spark, folder, tables)
 
 
-def accepted(good: DataFrame, rejects: DataFrame, label: str) -> DataFrame:
-    """``good``, once ``rejects`` is written and found empty; else an error that names the
-    folder with the rejected lines."""
-    found = session.stored(rejects, f"rejects-{label}")
-    if not found.isEmpty():
+def accepted(parsed: DataFrame, spec: TableSpec, label: str) -> DataFrame:
+    """Typed rows of ``parsed`` lines, once these are written and all found good; else an error that
+    names the folder with the parsed lines and their reasons. Lines are parsed once."""
+    found = session.stored(parsed, f"parsed-{label}")
+    good, rejects = tf.split_parsed(found, spec)
+    if not rejects.isEmpty():
         raise ValueError(f"{label}: lines rejected, see {found.inputFiles()[0].rpartition('/')[0]}")
     return good
 
@@ -160,20 +161,14 @@ def conform_staff(spark: SparkSession, folder: str) -> DataFrame:
 def preload_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per data table: row count and the rows failing each pre-load check."""
     s, t = specs(spark, folder), data_tables(spark, folder)
-    parts = []
-    for n in DATA_TABLES:
-        parts.append(t[n].agg(F.count("*").alias("rows")).select(F.lit(n).alias("table_name"), "rows"))
-    base = _union(parts)
-    rejected = _union([failure_reasons(t[n], s[n]).agg(F.count_if(F.size("reasons") > 0).alias("rejected"))
-                       .select(F.lit(n).alias("table_name"), "rejected") for n in DATA_TABLES])
-    nulls = checks.null_audits(t, s).groupBy("table_name").agg(F.sum("null_rows").alias("null_cells"))
+    base = _union([checks.row_counts(t[n], s[n]) for n in DATA_TABLES])
     keys = _union([checks.pk_violations(t[n], s[n]) for n in DATA_TABLES]).groupBy("table_name").agg(
         F.sum("rows").alias("key_rows"))
     uniques = _union([checks.unique_violations(t[n], s[n]) for n in DATA_TABLES]).groupBy("table_name").agg(
         F.sum("rows").alias("unique_rows"))
     orphans = checks.all_fk_orphans(t, s).groupBy("table_name").agg(F.sum("rows").alias("orphan_rows"))
     out = base
-    for df in (rejected, nulls, keys, uniques, orphans):
+    for df in (keys, uniques, orphans):
         out = out.join(df, "table_name", "left")
     counts = ["rejected", "null_cells", "key_rows", "unique_rows", "orphan_rows"]
     out = out.select("table_name", "rows", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
@@ -229,15 +224,16 @@ def encode_quoted_text(spark: SparkSession, folder: str, null_token: str = "\\N"
 
 
 def read_copy_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Visit's load text read back into typed rows. Lines that don't parse are written to a
-    ``rejects`` folder beside the scratch data, and stop the job."""
+    """Visit's load text read back into typed rows. A line that doesn't parse stops the job."""
     visit = _visit(spark, folder)
-    return accepted(*tf.read_copy_lines(tf.render_copy_lines(visit), TableSpec.from_schema("visit", visit.schema)), "visit")
+    spec = TableSpec.from_schema("visit", visit.schema)
+    return accepted(tf.parse_copy_lines(tf.render_copy_lines(visit), spec), spec, "visit")
 
 
 def visit_dump_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     visit = _visit(spark, folder)
-    return accepted(*tf.read_dump_lines(tf.render_dump_lines(visit), TableSpec.from_schema("visit", visit.schema), keep=()), "visit")
+    spec = TableSpec.from_schema("visit", visit.schema)
+    return accepted(tf.parse_dump_lines(tf.render_dump_lines(visit), spec, keep=()), spec, "visit")
 
 
 def write_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,9 +306,9 @@ CHARGE_PATIENT = ForeignKey("fk_charge_patient", "charge", ("patient_id",), "pat
 
 def charge_patient_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Dumped charges whose patient is not among the dumped patients."""
-    charges = read_unload_charge(spark, folder)
-    patients = read_unload_patient(spark, folder)
-    return checks.orphan_rows(charges, patients, CHARGE_PATIENT).select("file", "line_no", "id", "patient_id")
+    # stored without the other columns, so that lines are parsed once
+    charges = session.stored(read_unload_charge(spark, folder).select("file", "line_no", "id", "patient_id"), "charge-keys")
+    return checks.orphan_rows(charges, read_unload_patient(spark, folder), CHARGE_PATIENT)
 
 
 # ---------------------------------------------------------------- publishing

@@ -129,38 +129,28 @@ def dump_to_load_files(spark: SparkSession, folder: str, mount_prefix: str = "/l
     specs = clinic.dump_specs(spark, folder)
     out = session.scratch_dir(spark, "dump-load")
     run_id = uuid.uuid4().hex[:12]
-    summaries = []
-    accepted = {}
+    accepted, metrics = {}, []
     for name in clinic.DUMP_TABLES:
         spec = specs[name]
-        parsed = session.reliable_checkpoint(clinic.parsed_dump(spark, folder, name, spec))
+        parsed = session.stored(clinic.parsed_dump(spark, folder, name, spec), f"parsed-{name}")
         good, rejects = tf.split_parsed(parsed, spec, ("file", "line_no"))
         accepted[name] = good
         rejects.write.mode("errorifexists").parquet(f"{out}/quarantine/{name}")
         files.export_table(tf.render_copy_lines(good, spec.names), name, spec.names, out, mount_prefix, encoding,
                            run_id)
-        nulls = checks.null_audit(good, spec).agg(F.sum("null_rows").alias("v"))
-        keys = checks.pk_violations(good, spec).agg(F.sum("rows").alias("v"))
-        summaries.append((name, spec, good, rejects, nulls, keys))
+        fits = F.size("__reasons") == 0
+        nulls = [F.count_if(fits & F.col(f"__v{i}").isNull()) for i, c in enumerate(spec.columns) if not c.nullable]
+        counts = parsed.agg(F.count_if(fits).alias("rows"), F.count_if(~fits).alias("rejected"),
+                            reduce(lambda a, b: a + b, nulls, F.lit(0)).alias("null_violations"))
+        keys = checks.pk_violations(good, spec).agg(F.sum("rows").alias("key_violations"))
+        metrics += [(name, counts), (name, keys)]
     orphans = checks.orphan_rows(accepted["charge"], accepted["patient"], clinic.CHARGE_PATIENT)
-    metrics = []
-    for name, spec, good, rejects, nulls, keys in summaries:
-        parts = [good.agg(F.count("*").alias("v")).withColumn("metric", F.lit("rows")),
-                 rejects.agg(F.count("*").alias("v")).withColumn("metric", F.lit("rejected")),
-                 nulls.withColumn("metric", F.lit("null_violations")),
-                 keys.withColumn("metric", F.lit("key_violations"))]
-        if name == "charge":
-            parts.append(orphans.agg(F.count("*").alias("v")).withColumn("metric", F.lit("orphans")))
-        for p in parts:
-            metrics.append(p.select(F.lit(name).alias("table_name"), "metric", F.col("v").cast("bigint").alias("v")))
-    names = [(name, spec.names) for name, spec, *_ in summaries]
-    columns = spark.createDataFrame(names, "table_name string, columns array<string>")
-    wide = reduce(DataFrame.unionByName, metrics).groupBy("table_name").agg(
-        *[F.max(F.when(F.col("metric") == m, F.col("v"))).alias(m)
-          for m in ("rows", "rejected", "null_violations", "key_violations", "orphans")])
-    return columns.join(wide, "table_name").select(
-        "table_name", "columns", *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m)
-                                   for m in ("rows", "rejected", "null_violations", "key_violations", "orphans")])
+    metrics.append(("charge", orphans.agg(F.count("*").alias("orphans"))))
+    found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [df.withColumn("table_name", F.lit(name)) for name, df in metrics])
+    columns = spark.createDataFrame([(name, specs[name].names) for name in clinic.DUMP_TABLES], "table_name string, columns array<string>")
+    figures = ("rows", "rejected", "null_violations", "key_violations", "orphans")
+    sums = found.groupBy("table_name").agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in figures])
+    return columns.join(sums, "table_name").select("table_name", "columns", *figures)
 
 
 def _split_column(spec: TableSpec) -> str | None:
