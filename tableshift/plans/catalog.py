@@ -15,6 +15,8 @@ column expressions.
 from __future__ import annotations
 
 import json
+from collections import Counter
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +26,26 @@ from tableshift import session
 from tableshift.functions import types as st
 from tableshift.spec import ColumnSpec, ForeignKey, IndexSpec, TableSpec, parse_include
 
-CATALOG_TABLES = ("sysuser", "systab", "sysremark", "sysdomain", "systabcol", "sysidx", "sysidxcol", "sysfkey")
+# The source's system tables and their columns, each with the database it describes. Declared here, so that
+# no job has to look into the files for them.
+SCHEMAS = {
+    "sysuser": "db_id int, user_id int, user_name string",
+    "systab": "db_id int, table_id int, table_name string, creator int, table_type int, object_id bigint",
+    "sysremark": "db_id int, object_id bigint, remarks string",
+    "sysdomain": "db_id int, domain_id int, domain_name string",
+    "systabcol": "db_id int, table_id int, column_id int, column_name string, domain_id int, nulls string, width int, scale int, "
+                 "`default` string, max_identity bigint, object_id bigint",
+    "sysidx": "db_id int, table_id int, index_id int, index_name string, index_category int, `unique` int, object_id bigint",
+    "sysidxcol": "db_id int, table_id int, index_id int, column_id int, sequence int, `order` string",
+    "sysfkey": "db_id int, foreign_table_id int, foreign_index_id int, primary_table_id int, primary_index_id int",
+}
+CATALOG_TABLES = tuple(SCHEMAS)
 DEFAULT_OWNERS = ("dba",)
 
 
 def load_catalog(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The eight catalog tables stored as ``<folder>/<name>.parquet``."""
-    return session.read_tables(spark, folder, CATALOG_TABLES)
+    return {name: spark.read.schema(schema).parquet(f"{folder}/{name}.parquet") for name, schema in SCHEMAS.items()}
 
 
 def _owners(raw, owners) -> DataFrame:
@@ -98,9 +113,11 @@ def _type_lookup(spark: SparkSession) -> DataFrame:
 
 def _with_types(df: DataFrame) -> DataFrame:
     lookup = _type_lookup(df.sparkSession)
-    w, s = F.col("width"), F.coalesce(F.col("scale"), F.lit(0))
     typed = df.join(lookup, "source_type", "left")
     lt = F.col("logical_type")
+    # as in functions.types, a decimal without a width is the widest
+    w = F.when(lt.isin("NUMERIC", "DECIMAL"), F.coalesce("width", F.lit(38))).otherwise(F.col("width"))
+    s = F.coalesce(F.col("scale"), F.lit(0))
     target = (F.when(lt == "NUMERIC", F.format_string("NUMERIC(%d,%d)", w, s))
               .when(lt == "DECIMAL", F.format_string("DECIMAL(%d,%d)", w, s))
               .when(lt.isin("CHAR", "VARCHAR"),
@@ -288,46 +305,65 @@ def fk_load_order(raw: dict[str, DataFrame], owners=DEFAULT_OWNERS) -> DataFrame
                                                                        F.col("level").cast("int"))
 
 
+def _metadata(raw: dict[str, DataFrame], db_id: int) -> dict[str, list[dict]]:
+    """All catalog rows of one database, gathered in a single Spark job. NULLs are left out."""
+    parts = [raw[name].filter(F.col("db_id") == db_id).select(F.lit(name).alias("name"), F.to_json(F.struct("*")).alias("row"))
+             for name in CATALOG_TABLES]
+    found: dict[str, list[dict]] = {name: [] for name in CATALOG_TABLES}
+    for r in reduce(DataFrame.union, parts).collect():
+        found[r.name].append(json.loads(r.row))
+    return found
+
+
 def specs_from_catalog(raw: dict[str, DataFrame], db_id: int, tables=None, owners=DEFAULT_OWNERS,
                        ) -> dict[str, TableSpec]:
-    """``TableSpec`` per selected table of one database, from the catalog. This is the
-    one place metadata is collected to the driver: one row per column, key, index and
-    foreign key of that database, gathered as JSON in a single Spark job."""
-    def part(kind, df):
-        df = df.filter(F.col("db_id") == db_id)
-        if tables is not None:
-            df = df.filter(F.col("table_name").isin(list(tables)))
-        return df.select(F.lit(kind).alias("kind"), F.to_json(F.struct(*df.columns)).alias("row"))
-
-    metadata = (part("column", _columns_with_domains(raw, owners))
-                .unionByName(part("table", catalog_tables(raw, owners)))
-                .unionByName(part("key", catalog_primary_keys(raw, owners)))
-                .unionByName(part("index", catalog_indexes(raw, owners)))
-                .unionByName(part("fk", catalog_foreign_keys(raw, owners))))
-    found: dict[str, list[dict]] = {"column": [], "table": [], "key": [], "index": [], "fk": []}
-    for r in metadata.collect():
-        found[r.kind].append(json.loads(r.row))
-
-    comments = {r["table_name"]: r.get("comment") for r in found["table"]}
-    keys = {r["table_name"]: tuple(r["key_columns"]) for r in found["key"]}
-    indexes: dict[str, list[IndexSpec]] = {}
-    for r in found["index"]:
-        indexes.setdefault(r["table_name"], []).append(
-            IndexSpec(r["index_name"], tuple((e["name"], bool(e["desc"])) for e in r["columns"]),
-                      bool(r["is_unique"]), r.get("comment")))
-    fks: dict[str, list[ForeignKey]] = {}
-    for r in found["fk"]:
-        fks.setdefault(r["table_name"], []).append(
-            ForeignKey(r["fk_name"], r["table_name"], tuple(r["columns"]), r["ref_table"], tuple(r["ref_columns"])))
-    by_table: dict[str, list[ColumnSpec]] = {}
-    owner_of: dict[str, str] = {}
-    for r in sorted(found["column"], key=lambda r: (r["table_name"], r["column_id"])):
-        owner_of[r["table_name"]] = r["owner"]
-        by_table.setdefault(r["table_name"], []).append(ColumnSpec(
-            r["column_name"], r.get("source_type"), r.get("width"), r.get("scale"), bool(r["nullable"]),
-            bool(r["primary_key"]), bool(r["autoinc"]), r.get("default_expr"), r.get("next_value"), r.get("comment")))
-    return {name: TableSpec(name, tuple(columns), keys.get(name, ()),
-                            tuple(sorted(indexes.get(name, []), key=lambda i: i.name)),
-                            tuple(sorted(fks.get(name, []), key=lambda f: f.name)), comments.get(name),
-                            owner_of.get(name), db_id)
-            for name, columns in by_table.items()}
+    """``TableSpec`` per selected table of one database, by name; where several owners use one name,
+    by ``owner.name``. This is the one place metadata is collected to the driver: the catalog of
+    that database, a row per column, key part, index and comment."""
+    rows = _metadata(raw, db_id)
+    owner_of = {u["user_id"]: u["user_name"] for u in rows["sysuser"] if u["user_name"] in owners}
+    owned = {t["table_id"]: t for t in rows["systab"] if t["creator"] in owner_of}
+    comments = {r["object_id"]: r["remarks"] for r in rows["sysremark"]}
+    domains = {d["domain_id"]: d["domain_name"] for d in rows["sysdomain"]}
+    columns: dict[int, dict[int, dict]] = {}
+    for c in sorted(rows["systabcol"], key=lambda c: c["column_id"]):
+        columns.setdefault(c["table_id"], {})[c["column_id"]] = c
+    entries: dict[tuple[int, int], list[tuple[str, bool]]] = {}     # columns of each index, and whether they descend
+    in_key = {(e["table_id"], e["column_id"]) for e in rows["sysidxcol"] if e["index_id"] == 0}
+    for e in sorted(rows["sysidxcol"], key=lambda e: e["sequence"]):
+        column = columns.get(e["table_id"], {}).get(e["column_id"])
+        if column:
+            entries.setdefault((e["table_id"], e["index_id"]), []).append((column["column_name"], e["order"] == "D"))
+
+    def column_spec(c: dict) -> ColumnSpec:
+        default = c.get("default")
+        counts = (default or "").lower() == "autoincrement"
+        return ColumnSpec(c["column_name"], domains.get(c["domain_id"]), c.get("width"), c.get("scale"), c["nulls"].upper() == "Y",
+                          (c["table_id"], c["column_id"]) in in_key, counts, None if counts else default,
+                          c.get("max_identity", 0) + 1, comments.get(c["object_id"]))
+
+    indexes: dict[int, list[IndexSpec]] = {}
+    names = {}      # of foreign keys
+    for i in rows["sysidx"]:
+        place = i["table_id"], i["index_id"]
+        if i["index_category"] == 3 and place in entries:
+            indexes.setdefault(i["table_id"], []).append(
+                IndexSpec(i["index_name"], tuple(entries[place]), i["unique"] == 2, comments.get(i["object_id"])))
+        elif i["index_category"] == 2:
+            names[place] = i["index_name"]
+    fks: dict[int, list[ForeignKey]] = {}
+    for f in rows["sysfkey"]:
+        child, parent = (f["foreign_table_id"], f["foreign_index_id"]), (f["primary_table_id"], f["primary_index_id"])
+        if child[0] in owned and parent[0] in owned and child in names and child in entries and parent in entries:
+            fks.setdefault(child[0], []).append(ForeignKey(
+                names[child], owned[child[0]]["table_name"], tuple(c for c, _ in entries[child]),
+                owned[parent[0]]["table_name"], tuple(c for c, _ in entries[parent])))
+    found = []
+    for table_id, t in owned.items():
+        if t["table_type"] == 1 and table_id in columns and (tables is None or t["table_name"] in tables):
+            found.append(TableSpec(
+                t["table_name"], tuple(map(column_spec, columns[table_id].values())), tuple(c for c, _ in entries.get((table_id, 0), ())),
+                tuple(sorted(indexes.get(table_id, ()), key=lambda i: i.name)), tuple(sorted(fks.get(table_id, ()), key=lambda f: f.name)),
+                comments.get(t["object_id"]), owner_of[t["creator"]], db_id))
+    used = Counter(spec.name for spec in found)
+    return {spec.name if used[spec.name] == 1 else f"{spec.owner}.{spec.name}": spec for spec in sorted(found, key=lambda s: s.name)}

@@ -121,3 +121,19 @@ def test_load_order_leaves_cycles_open(spark):
     }
     assert {r.table_name: r.level for r in catalog.fk_load_order(raw).collect()} == {
         "a": 0, "b": None, "c": None, "d": 0}
+
+
+def test_tables_of_two_owners_stay_apart(spark):
+    """A made-up catalog in which two owners have a table of one name."""
+    rows = {"sysuser": [(1, 1, "dba"), (1, 2, "shop")], "systab": [(1, 10, "item", 1, 1, 100), (1, 11, "item", 2, 1, 101), (1, 12, "sale", 2, 1, 102)],
+            "sysremark": [], "sysdomain": [(1, 1, "integer")],
+            "systabcol": [(1, 10, 1, "id", 1, "N", 4, 0, None, None, 1), (1, 11, 1, "code", 1, "Y", 4, 0, None, None, 2),
+                          (1, 12, 1, "item", 1, "Y", 4, 0, None, None, 3)],
+            "sysidx": [(1, 11, 0, "item", 1, 1, 4), (1, 12, 1, "fk", 2, 4, 5)],
+            "sysidxcol": [(1, 11, 0, 1, 0, "A"), (1, 12, 1, 1, 0, "A")], "sysfkey": [(1, 12, 1, 11, 0)]}
+    raw = {name: spark.createDataFrame(rows[name], schema) for name, schema in catalog.SCHEMAS.items()}
+    found = catalog.specs_from_catalog(raw, 1, owners=("dba", "shop"))
+    assert {name: (spec.owner, spec.names, spec.primary_key) for name, spec in found.items()} == {
+        "dba.item": ("dba", ["id"], ()), "shop.item": ("shop", ["code"], ("code",)), "sale": ("shop", ["item"], ())}
+    assert [fk.ref_columns for fk in found["sale"].foreign_keys] == [("code",)]
+    assert list(catalog.specs_from_catalog(raw, 1)) == ["item"]
