@@ -85,6 +85,28 @@ def decodable(data: Column, charset: str) -> Column:
     raise ValueError(f"no check for charset {charset}")
 
 
+# Well-formed characters of several UTF-8 bytes, each byte seen as its ISO-8859-1 character.
+UTF8_SEQUENCE = ("[\\x{C2}-\\x{DF}][\\x{80}-\\x{BF}]|\\x{E0}[\\x{A0}-\\x{BF}][\\x{80}-\\x{BF}]"
+                 "|[\\x{E1}-\\x{EC}\\x{EE}\\x{EF}][\\x{80}-\\x{BF}]{2}|\\x{ED}[\\x{80}-\\x{9F}][\\x{80}-\\x{BF}]"
+                 "|\\x{F0}[\\x{90}-\\x{BF}][\\x{80}-\\x{BF}]{2}|[\\x{F1}-\\x{F3}][\\x{80}-\\x{BF}]{3}|\\x{F4}[\\x{80}-\\x{8F}][\\x{80}-\\x{BF}]{2}")
+UNASSIGNED = "\x81\x8d\x8f\x90\x9d"    # bytes without a Windows-1252 character
+
+
+def decode_mixed(data: Column) -> Column:
+    """``struct<text, lost>`` of bytes that mix UTF-8 and Windows-1252. Bytes that form a UTF-8
+    character are that character; others are read as Windows-1252, or become U+FFFD and count as
+    ``lost`` where that has none."""
+    latin = F.decode(data, "ISO-8859-1")
+    runs = F.regexp_extract_all(latin, F.lit(f"(?:{UTF8_SEQUENCE})++|[\\x{{0}}-\\x{{7F}}]++|[\\x{{80}}-\\x{{FF}}]"), F.lit(0))
+
+    def read(run: Column) -> Column:
+        single = F.translate(run, LATIN1_PLACEHOLDERS + UNASSIGNED, CP1252_SPECIALS + "\ufffd" * len(UNASSIGNED))
+        return F.when((F.char_length(run) > 1) & (run >= "\x80"), F.decode(F.encode(run, "ISO-8859-1"), "UTF-8")).otherwise(single)
+
+    lost = F.size(F.filter(runs, lambda run: run.isin(*UNASSIGNED)))
+    return F.struct(F.array_join(F.transform(runs, read), "").alias("text"), lost.cast("bigint").alias("lost"))
+
+
 def char_of_code(hex_code: Column) -> Column:
     """The Windows-1252 character of a two-digit hex byte code."""
     return F.translate(F.chr(F.conv(hex_code, 16, 10).cast("int")), LATIN1_PLACEHOLDERS, CP1252_SPECIALS)

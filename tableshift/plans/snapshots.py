@@ -150,42 +150,76 @@ def _bound_lines(lines: DataFrame, scales: list[int]) -> DataFrame:
     return split.select(*kept, "raw", F.array_join(F.transform("cells", lambda x: x["text"]), ",").alias("line"), reasons.alias("reasons"))
 
 
-def raw_dump_migration(spark: SparkSession, folder: str, mount_prefix: str = "/load", out: str | None = None) -> DataFrame:
-    """Turn the raw dump files of all tables into UTF-8 load text in one go.
-
-    The schema is data here: each line meets the types of its file's columns in a join, so one plan and
-    the same few jobs serve any number of tables. Written under ``out``:
-
-    * ``unloaded``: load text, a folder per table, and in it one per order of columns,
-    * ``quarantine``: rejected lines as they were, with ``reasons``,
-    * ``manifest``: table, columns, path, encoding and rows of each text file.
-
-    Returns the accepted lines: ``file``, ``line_no`` and ``line``."""
-    out = out or session.scratch_dir(spark, "raw-dumps")
-    raw = catalog.load_catalog(spark, folder)
-    declared = _declared(raw)
+def _file_columns(spark: SparkSession, folder: str, raw: dict[str, DataFrame]) -> DataFrame:
+    """Each dump file with its table, charset, ``columns`` (name and type, in the file's order), and the
+    ``layout``, a number for each order of columns that a table's files have."""
     files = spark.read.parquet(f"{folder}/unload_files.parquet").withColumn(
         "layout", F.dense_rank().over(Window.partitionBy("db_id", "table_id").orderBy("columns")))
     typed = (files.select("file", "db_id", "table_id", F.posexplode("columns").alias("at", "column_name"))
-             .join(declared, ["db_id", "table_id", "column_name"], "left").groupBy("file")
+             .join(_declared(raw), ["db_id", "table_id", "column_name"], "left").groupBy("file")
              .agg(F.sort_array(F.collect_list(F.struct("at", F.col("column_name").alias("name"), "type"))).alias("types")))
     any_text = F.from_json(F.lit('{"kind": "any"}'), cells.TYPE)
     bound = F.transform("types", lambda c: F.struct(c["name"].alias("name"), F.coalesce(c["type"], any_text).alias("type")))
     # stored, so that its size is known when it is joined with all lines
-    typed = session.stored(files.join(typed, "file").select("file", "db_id", "table_id", "layout", "encoding", bound.alias("columns")), "file-columns")
-
-    lines = session.stored(_bound_lines(_dump_lines(spark, folder, typed), _scales(declared)), "bound-lines")
+    return session.stored(files.join(typed, "file").select("file", "db_id", "table_id", "layout", "encoding", bound.alias("columns")), "file-columns")
+
+
+def _write_load_text(lines: DataFrame, named: DataFrame, raw: dict[str, DataFrame], out: str, mount_prefix: str) -> None:
+    """Write each ``line`` to ``<out>/unloaded``, a folder per table, and in it one per ``layout`` of
+    columns; and to ``<out>/manifest`` the table, columns, path, encoding and rows of each file. ``named``
+    has the ``columns`` of each layout."""
+    place = ["db_id", "table_id", "layout"]
+    lines.select(*place, "line").hint("rebalance", *place).write.partitionBy(*place).option("lineSep", "\n").text(f"{out}/unloaded")
+    # folders are read from the path, since without any line there are none to find
+    written = (lines.sparkSession.read.options(lineSep="\n", recursiveFileLookup=True).text(f"{out}/unloaded")
+               .groupBy(F.col("_metadata.file_path").alias("path")).agg(F.count("*").alias("rows"))
+               .select("path", "rows", *[F.regexp_extract("path", f"/{c}=([0-9]+)/", 1).cast("int").alias(c) for c in place]))
+    path = F.concat(F.lit(f"{mount_prefix}/unloaded"), F.element_at(F.split("path", "/unloaded"), -1))
+    tables = raw["systab"].select("db_id", "table_id", "table_name")
+    written.join(named.select(*place, "columns").distinct(), place).join(tables, ["db_id", "table_id"]).select(
+        "db_id", "table_name", "columns", path.alias("path"), F.lit("UTF-8").alias("encoding"), "rows").write.parquet(f"{out}/manifest")
+
+
+def _write_bound(lines: DataFrame, files: DataFrame, raw: dict[str, DataFrame], out: str, mount_prefix: str) -> DataFrame:
+    """Write ``lines`` of ``_bound_lines`` as load text with a manifest, and those with ``reasons`` as they
+    were to ``<out>/quarantine``. Returns the accepted lines."""
     good = F.size("reasons") == 0
-    accepted, place = lines.filter(good), ["db_id", "table_id", "layout"]
-    accepted.select(*place, "line").hint("rebalance", *place).write.partitionBy(*place).option("lineSep", "\n").text(f"{out}/unloaded")
+    accepted = lines.filter(good)
+    names = files.withColumn("columns", F.transform("columns", lambda c: c["name"]))
+    _write_load_text(accepted, names, raw, out, mount_prefix)
     lines.filter(~good).select("file", "line_no", "db_id", "table_id", "reasons", F.col("raw").alias("line")).write.parquet(f"{out}/quarantine")
-    written = (spark.read.schema("value string, db_id int, table_id int, layout int").option("lineSep", "\n").text(f"{out}/unloaded")
-               .groupBy(*place, F.col("_metadata.file_path").alias("path")).agg(F.count("*").alias("rows")))
-    named = files.select(*place, "columns").distinct().join(raw["systab"].select("db_id", "table_id", "table_name"), ["db_id", "table_id"])
-    written.join(named, place).select(
-        "db_id", "table_name", "columns", F.concat(F.lit(f"{mount_prefix}/unloaded"), F.element_at(F.split("path", "/unloaded"), -1)).alias("path"),
-        F.lit("UTF-8").alias("encoding"), "rows").write.parquet(f"{out}/manifest")
-    return accepted.select("file", "line_no", "line")
+    return accepted
+
+
+def raw_dump_migration(spark: SparkSession, folder: str, mount_prefix: str = "/load", out: str | None = None) -> DataFrame:
+    """Turn the raw dump files of all tables into UTF-8 load text in one go.
+
+    The schema is data here: each line meets the types of its file's columns in a join, so one plan and
+    the same few jobs serve any number of tables. Writes load text, quarantined lines and a manifest
+    under ``out``. Returns the accepted lines: ``file``, ``line_no`` and ``line``."""
+    raw = catalog.load_catalog(spark, folder)
+    files = _file_columns(spark, folder, raw)
+    lines = session.stored(_bound_lines(_dump_lines(spark, folder, files), _scales(_declared(raw))), "bound-lines")
+    return _write_bound(lines, files, raw, out or session.scratch_dir(spark, "raw-dumps"), mount_prefix).select("file", "line_no", "line")
+
+
+def repair_dump_text(spark: SparkSession, folder: str, mount_prefix: str = "/load", out: str | None = None) -> DataFrame:
+    """Dump lines whose text is not what their file's charset makes of it: ``file``, ``line_no``, the
+    repaired ``text``, and how many bytes are ``lost``.
+
+    Such files were written by programs that disagreed on the charset, often within a line. Repaired
+    lines go through the same steps as in ``raw_dump_migration``: those that fit their table are written
+    to ``out`` as load text, the others and those with lost bytes are quarantined there."""
+    raw = catalog.load_catalog(spark, folder)
+    files = _file_columns(spark, folder, raw)
+    beyond_ascii = F.octet_length("line") != F.length(F.regexp_replace(F.decode("line", "ISO-8859-1"), "[^\\x{0}-\\x{7F}]", ""))
+    lines = _dump_lines(spark, folder, files).filter(beyond_ascii)
+    lines = one_pass(lines, [*lines.columns, charset.decode_mixed(F.col("line")).alias("mixed")])
+    repaired = session.stored(lines.filter(~F.col("text").eqNullSafe(F.col("mixed.text"))), "repaired-lines")
+    whole = repaired.withColumn("text", F.when(F.col("mixed.lost") == 0, F.col("mixed.text")))
+    bound = session.stored(_bound_lines(whole, _scales(_declared(raw))), "bound-lines")
+    _write_bound(bound, files, raw, out or session.scratch_dir(spark, "repaired-dumps"), mount_prefix)
+    return repaired.select("file", "line_no", "mixed.*")
 
 
 def _rules(raw: dict[str, DataFrame], filled: DataFrame) -> DataFrame:
@@ -271,3 +305,111 @@ def snapshot_preload_report(spark: SparkSession, folder: str) -> DataFrame:
     return (sums.join(tables, ["db_id", "table_id"]).join(raw["systab"].select("db_id", "table_id", "table_name"), ["db_id", "table_id"])
             .select("db_id", "table_id", "table_name", "rows", *checks, F.when(after.isNotNull(), F.greatest(after, F.col("identity") + 1)).alias("next_id"),
                     reduce(lambda a, b: a & b, [F.col(c) == 0 for c in checks]).alias("clean")))
+
+
+def fit_target_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Target types that hold every value, for columns of tables with data whose declared type has no
+    target or does not fit some of their values.
+
+    Each cell is measured once by the type beside it: characters, digits, and the whole number it is.
+    The largest of these per column decide: text gets the width of its longest value, whole numbers the
+    smallest type that also holds the declared range, decimals their declared scale and as many digits
+    as they need. Whatever else does not fit becomes ``text``."""
+    raw = catalog.load_catalog(spark, folder)
+    declared = _declared(raw)
+    typed = declared.filter((F.col("db_id") == clinic.DB_ID) & ~F.col("type.kind").isin("any", "binary"))     # stored binary values fit
+    rows = _cells(spark, folder, raw, {tuple(r) for r in typed.select("table_id", "column_name").collect()})
+    # stored, so that its size is known when it is joined with all rows
+    columns = session.stored(declared.join(rows.select("db_id", "table_id").distinct(), ["db_id", "table_id"], "left_semi").groupBy("db_id", "table_id").agg(
+        F.sort_array(F.collect_list(F.struct("column_id", "column_name", "type"))).alias("columns")), "column-types")
+    each = rows.join(columns, ["db_id", "table_id"]).select("db_id", "table_id", F.explode(F.filter(
+        F.arrays_zip("cells", "columns"), lambda x: x["cells"].isNotNull() & (x["columns"]["type"]["kind"] != "any"))).alias("x"))
+    cell, of, kind = F.col("cell"), F.col("type"), F.col("type.kind")
+    judged = one_pass(each.select("db_id", "table_id", "x.columns.column_id", "x.columns.type", F.col("x.cells").alias("cell")),
+                      ["db_id", "table_id", "column_id", "type", "cell", cells.judged(F.struct("cell", "type"), _scales(declared)).alias("found")])
+    plain = cell.rlike(text.INT_TEXT) | (kind == "decimal") & cell.rlike(text.DECIMAL_TEXT)
+    # a number beyond 38 digits has no rounded form: its own digits count, and as many as the scale
+    unrounded = F.concat(F.split_part(F.trim(cell), F.lit("."), F.lit(1)), F.when(kind == "decimal", F.repeat(F.lit("0"), of["scale"])).otherwise(""))
+    digits = F.length(F.regexp_replace(F.translate(F.coalesce("found.text", unrounded), "-.", ""), "^0+", ""))
+    whole = F.trim(cell).try_cast("decimal(38,0)")
+    found = judged.groupBy("db_id", "table_id", "column_id").agg(
+        F.count_if(F.col("found.reason").isNotNull()).alias("unfit"), F.max(F.char_length(cell)).alias("chars"),
+        F.bool_and(plain).alias("plain"), F.max(F.when(plain, digits)).alias("digits"), F.min(whole).alias("least"), F.max(whole).alias("most"))
+
+    low, high = F.least("least", "type.low"), F.greatest("most", "type.high")
+    number = F.when(F.col("digits") > 38, F.format_string("NUMERIC(%d,0)", "digits"))
+    for name, bits in (("SMALLINT", 15), ("INTEGER", 31), ("BIGINT", 63)):
+        number = number.when((low >= -2 ** bits) & (high <= 2 ** bits - 1), name)
+    fitted = (F.when(kind == "text", F.format_string("VARCHAR(%d)", "chars"))
+              .when((kind == "whole") & F.col("plain"), number.otherwise(F.format_string("NUMERIC(%d,0)", "digits")))
+              .when((kind == "decimal") & F.col("plain"), F.format_string("NUMERIC(%d,%d)", F.greatest("digits", F.lit(1)), "type.scale"))
+              .otherwise("text"))
+    targets = catalog.map_column_types(raw).select("db_id", "table_name", "column_name", "target_type")
+    return (columns.select("db_id", "table_id", F.inline("columns")).join(found, ["db_id", "table_id", "column_id"], "left")
+            .join(raw["systab"].select("db_id", "table_id", "table_name"), ["db_id", "table_id"])
+            .join(targets, ["db_id", "table_name", "column_name"], "left").filter(F.col("target_type").isNull() | (F.col("unfit") > 0))
+            .select("db_id", "table_id", "table_name", "column_name", "target_type", F.coalesce("unfit", F.lit(0)).alias("unfit"), fitted.alias("fitted_type")))
+
+
+def trial_extract(spark: SparkSession, folder: str, share: int = 100, mount_prefix: str = "/load", out: str | None = None) -> DataFrame:
+    """Cut a small database that refers to nothing outside itself out of each snapshot.
+
+    It starts with the rows whose key is one whole number divisible by ``share``, and takes in every row
+    that a kept row refers to. Rounds look only at rows whose key was asked for last; they read the keys
+    of rows, not the rows. The kept rows are written under ``out`` as load text with a manifest, a folder
+    per table. Returns ``key`` and ``rows`` of each kept key per table."""
+    out = out or session.scratch_dir(spark, "trial")
+    raw = catalog.load_catalog(spark, folder)
+    declared = _declared(raw)
+    scales = _scales(declared)
+    everything = declared.filter(F.col("db_id") == clinic.DB_ID).select("table_id", "column_name").collect()
+    rows = session.stored_with_ids(_cells(spark, folder, raw, {tuple(r) for r in everything}), "all-rows", "row")
+    filled = session.stored(rows.select("db_id", "table_id").distinct(), "filled-tables")
+    kinds = declared.groupBy("db_id", "table_id").agg(F.sort_array(F.collect_list(F.struct("column_id", "column_name", "type"))).alias("columns"))
+    rules = session.stored(filled.join(kinds, ["db_id", "table_id"]).join(_rules(raw, filled), ["db_id", "table_id"], "left"), "table-rules")
+
+    def keys(child: bool) -> Column:
+        """Keys that other rows refer to a row by, or with ``child`` those that it refers to, without those
+        that have a NULL part."""
+        found = F.transform(F.filter("rules", lambda r: r["what"].startswith("row of ") & (r["child"].isNotNull() == F.lit(child))), lambda r: F.struct(
+            r["what"].alias("what"), r["of"].alias("of"), F.transform(r["at"], lambda i: F.get("cells", i)).alias("value")))
+        return F.filter(found, lambda k: ~F.exists(k["value"], lambda part: part.isNull()))
+
+    own = F.element_at(F.filter("rules", lambda r: r["what"] == "key"), 1)["at"]
+    first = F.get("cells", F.get(own, F.lit(0)))
+    whole = F.get("columns", F.get(own, F.lit(0)))["type"]["kind"] == "whole"
+    starts = F.coalesce((F.size(own) == 1) & whole & (first.try_cast("decimal(38,0)") % share == 0), F.lit(False))
+    linked = session.stored(rows.join(rules, ["db_id", "table_id"]).select(
+        "db_id", "row", starts.alias("starts"), keys(False).alias("holds"), keys(True).alias("needs")), "row-keys")
+    held = linked.select("db_id", "row", "needs", F.explode("holds").alias("key"))
+
+    # each round appends the rows and the keys it finds to folders of its own under these two
+    kept, asked = session.scratch_dir(spark, "kept-rows"), session.scratch_dir(spark, "asked-keys")
+    fresh, turn = linked.filter("starts").select("db_id", "row", "needs"), 0
+    while True:
+        fresh.write.parquet(f"{kept}/turn={turn}")
+        now = spark.read.schema(fresh.schema).parquet(f"{kept}/turn={turn}")
+        wanted = now.select("db_id", F.explode("needs").alias("key")).distinct()
+        if turn:
+            wanted = wanted.join(spark.read.schema(wanted.schema).parquet(asked), ["db_id", "key"], "left_anti")
+        wanted.write.parquet(f"{asked}/turn={turn}")
+        wanted = spark.read.schema(wanted.schema).parquet(f"{asked}/turn={turn}")
+        if wanted.isEmpty():
+            break
+        # a row may hold several keys and be kept already
+        fresh = held.join(wanted, ["db_id", "key"], "left_semi").select("db_id", "row", "needs").dropDuplicates(["row"]).join(
+            spark.read.schema(fresh.schema).parquet(kept).select("row"), "row", "left_anti").select("db_id", "row", "needs")
+        turn += 1
+    chosen = session.stored(rows.join(spark.read.schema(fresh.schema).parquet(kept).select("row"), "row", "left_semi").join(rules, ["db_id", "table_id"]).select(
+        "db_id", "table_id", "cells", "columns", F.coalesce(F.transform(own, lambda i: F.get("cells", i)), F.array().cast("array<string>")).alias("key")), "trial-rows")
+
+    def load_text(x: Column) -> Column:     # what does not fit its type stays as the source has it
+        found = cells.judged(F.struct(x["cells"].alias("cell"), x["columns"]["type"].alias("type")), scales)
+        return F.when(found["reason"].isNull(), found["text"]).otherwise(text.copy_field(x["cells"], T.StringType()))
+
+    lines = chosen.select("db_id", "table_id", F.lit(1).alias("layout"), F.array_join(F.transform(F.arrays_zip("cells", "columns"), load_text), ",").alias("line"))
+    listed = rules.select("db_id", "table_id", F.lit(1).alias("layout"), F.transform("columns", lambda c: c["column_name"]).alias("columns"))
+    _write_load_text(lines, listed, raw, out, mount_prefix)
+    names = raw["systab"].select("db_id", "table_id", "table_name")
+    return (chosen.groupBy("db_id", "table_id", "key").agg(F.count("*").alias("rows")).join(names, ["db_id", "table_id"])
+            .select("db_id", "table_id", "table_name", "key", "rows"))

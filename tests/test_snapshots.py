@@ -9,7 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal, localcontext
 import pytest
 from pyspark.sql import functions as F
 
-from tableshift.functions import cells
+from tableshift.functions import cells, charset
 from tableshift.plans import clinic, snapshots
 
 FOLDER = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
@@ -154,3 +154,113 @@ def test_report_counts_every_table(spark, tables, columns):
         assert tuple(r)[3:10] == (len(some), rejected, nulls, key_rows, unique_rows, orphans[table], next_id), table
     for r in clinic.preload_report(spark, FOLDER).collect():
         assert tuple(r)[1:7] == tuple(named[r.table_name])[3:9] and r.clean == named[r.table_name].clean
+
+
+def fitted(values, of, scale):
+    """A type that holds all values of a column of type ``of``."""
+    if of in ("char", "varchar"):
+        return f"VARCHAR({max(map(len, values))})"
+    if of in WHOLE and all(re.fullmatch(r"\s*-?[0-9]+\s*", v) for v in values):
+        low, high = min(WHOLE[of][0], *map(int, values)), max(WHOLE[of][1], *map(int, values))
+        fits = [name for name, bits in (("SMALLINT", 15), ("INTEGER", 31), ("BIGINT", 63)) if -2 ** bits <= low and high < 2 ** bits]
+        return (fits or [f"NUMERIC({max(len(str(abs(x))) for x in (low, high))},0)"])[0]
+    if of in ("numeric", "decimal") and all(re.fullmatch(r"\s*-?[0-9]+(\.[0-9]+)?\s*", v) for v in values):
+        with localcontext(prec=99):
+            whole = [abs(int(Decimal(v.strip()).quantize(Decimal(1).scaleb(-scale), ROUND_HALF_UP).scaleb(scale))) for v in values]
+        return f"NUMERIC({len(str(max(whole)))},{scale})"
+    return "text"
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.1"])
+def test_fitted_types_hold_all_values(spark, columns, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    values, rows = defaultdict(list), spark.read.parquet(f"{folder}/source_rows.parquet").collect()
+    for r in rows:
+        for x, (c, t) in zip(r.cells, columns[r.db_id, r.table_id], strict=True):
+            values[r.db_id, r.table_id, c.column_name, t].append(x)
+    want = {}
+    for (db_id, table_id, name, (of, width, digits)), some in values.items():
+        present = [x for x in some if x is not None]
+        unfit = sum(load_text(x, of, width, digits) is None for x in present)
+        if unfit or of in ("time", "varbit", "uniqueidentifier", "st_geometry", None):
+            want[db_id, table_id, name] = (unfit, fitted(present, of, digits))
+    found = {(r.db_id, r.table_id, r.column_name): r for r in snapshots.fit_target_types(spark, folder).collect()}
+    named = {k: (r.unfit, r.fitted_type) for k, r in found.items() if r.table_name in clinic.DATA_TABLES}
+    assert {k: (r.unfit, r.fitted_type) for k, r in found.items() if k not in named} == want
+    assert any(t.startswith("NUMERIC(") for _, t in named.values()) and any(t.startswith("VARCHAR(") for _, t in named.values())
+    assert all((r.target_type is None) == (r.unfit == 0) for r in found.values())
+
+
+def mixed(data):
+    """Text of bytes read as UTF-8 where they form a character, else as Windows-1252, and the lost bytes."""
+    out, lost, at = "", 0, 0
+    while at < len(data):
+        for size in (1, 2, 3, 4):
+            try:
+                out += data[at:at + size].decode("utf-8")
+                break
+            except UnicodeDecodeError:
+                pass
+        else:
+            size, char = 1, data[at:at + 1].decode("cp1252", "replace")
+            lost, out = lost + (char == "\ufffd"), out + char
+        at += size
+    return out, lost
+
+
+def test_mixed_charsets_are_told_apart(spark):
+    """Made-up bytes: overlong forms, surrogates, cut characters and codes beyond Unicode among others."""
+    data = [b"", b"plain \r", "é€😀".encode(), "é€".encode("cp1252"), "é".encode() + b"\xe9\x81\x8d", b"\xc0\x80\xe0\x80\x80\xed\xa0\x80", b"\xf4\x90\x80\x80\xf5",
+            b"\xe2\x82", b"\xe2\x82\xe2\x82\xac", "\ufffd".encode(), bytes(range(256)), "naïve ".encode() * 3000 + b"\x90"]
+    rows = spark.createDataFrame([(bytearray(d),) for d in data], "data binary")
+    assert [tuple(r.found) for r in rows.select(charset.decode_mixed(F.col("data")).alias("found")).collect()] == [mixed(d) for d in data]
+
+
+def test_lines_with_mixed_charsets_are_repaired(spark, tmp_path, tables):
+    out = f"file://{tmp_path}/repaired"
+    found = snapshots.repair_dump_text(spark, FOLDER, out=out).collect()
+    encodings, want = {f.file: f.encoding.lower() for f in tables["unload_files"]}, Counter()
+    for r in tables["unload_bytes"]:
+        try:
+            declared = bytes(r.line).decode("cp1252" if encodings[r.file] == "windows-1252" else "utf-8")
+        except UnicodeDecodeError:
+            declared = None
+        if mixed(bytes(r.line))[0] != declared:
+            want[r.file, r.line_no, *mixed(bytes(r.line))] += 1
+    assert want and Counter(tuple(r) for r in found) == want
+    assert spark.read.option("recursiveFileLookup", True).text(f"{out}/unloaded").count() + spark.read.parquet(f"{out}/quarantine").count() == len(found)
+    lost = spark.read.parquet(f"{out}/quarantine").filter("array_contains(reasons, 'charset')").count()
+    assert lost == sum(r.lost > 0 for r in found)
+
+
+def test_trial_extract_holds_all_that_its_rows_refer_to(spark, tmp_path, tables, columns):
+    out = f"file://{tmp_path}/trial"
+    found = {(r.db_id, r.table_id, tuple(r.key)): r["rows"] for r in snapshots.trial_extract(spark, FOLDER, out=out).collect()}
+    rows = [(r.db_id, r.table_id, dict(zip((c.column_name for c, _ in columns[r.db_id, r.table_id]), r.cells, strict=True))) for r in tables["source_rows"]]
+    ids = {t.table_name: t.table_id for t in tables["systab"] if t.db_id == clinic.DB_ID}
+    for name, keys in (("ward", ["site", "num"]), ("staff", ["id", "boss"]), ("visit", ["id", "site", "num", "staff_id"])):
+        some = spark.read.parquet(f"{FOLDER}/{name}.parquet").select(*keys).collect()
+        rows += [(clinic.DB_ID, ids[name], {k: None if r[k] is None else str(r[k]) for k in keys}) for r in some]
+    raw = snapshots.catalog.load_catalog(spark, FOLDER)
+    fks = snapshots.catalog.foreign_keys_by_id(raw).collect()
+    keys = {(r.db_id, r.table_id): r.columns for r in snapshots.catalog.index_columns(raw).filter("index_id = 0").collect()}
+    types = {(t, c.column_name): kind for t, cs in columns.items() for c, (kind, *_) in cs}
+
+    def value(i, names):
+        return tuple(rows[i][2][n] for n in names)
+
+    holders = defaultdict(set)
+    for i, (db, table, _) in enumerate(rows):
+        for names in {tuple(f.ref_columns) for f in fks if (f.db_id, f.ref_table_id) == (db, table)}:
+            holders[db, table, names, value(i, names)].add(i)
+    key = {t: [c.name for c in cs] for t, cs in keys.items()}
+    new = {i for i, (db, table, r) in enumerate(rows) if len(names := key.get((db, table), [])) == 1
+           and types[(db, table), names[0]] in WHOLE and r[names[0]] and int(r[names[0]]) % 100 == 0}
+    kept = set()
+    while new:
+        kept |= new
+        new = {j for i in new for f in fks if (f.db_id, f.table_id) == rows[i][:2] and None not in value(i, f.columns)
+               for j in holders.get((f.db_id, f.ref_table_id, tuple(f.ref_columns), value(i, f.columns)), ())} - kept
+    assert found == Counter((*rows[i][:2], value(i, key.get(rows[i][:2], []))) for i in kept)
+    manifest = spark.read.parquet(f"{out}/manifest").collect()
+    assert sum(m["rows"] for m in manifest) == len(kept)
