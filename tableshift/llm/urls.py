@@ -35,10 +35,13 @@ def path(url: Column) -> Column:
 
 
 def _grams(text: Column) -> Column:
+    """All n-grams of a text. It is cut into characters once for each place in an n-gram, and neighbours
+    are joined, so the time grows with the text's length only."""
+    characters = F.split(text, "")
+
     def cut(n: int) -> Column:
-        last = F.length(text) - n + 1
-        return F.when(last >= 1, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))),
-                                             lambda i: F.substring(text, i, n))).otherwise(F.array().cast("array<string>"))
+        shifted = F.arrays_zip(*[F.slice(characters, i + 1, F.size(characters)).alias(f"c{i}") for i in range(n)])
+        return F.array_compact(F.transform(shifted, lambda x: F.concat(*[x[f"c{i}"] for i in range(n)])))    # the last ones lack characters
 
     return F.concat(*(cut(n) for n in LENGTHS))
 

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 from statistics import NormalDist
+from time import time
 
 import numpy as np
 import pytest
@@ -28,6 +29,15 @@ def test_urls_are_cut_ruled_and_judged(spark):
     assert urls.judge(rows.limit(0), model, RULES).count() == 0
 
 
+def test_urls_of_any_length_are_cut_into_n_grams(spark):
+    texts = ["", "ab", "abc", "é😀bcd/é", "x/y" * 40_000]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(urls._grams(F.col("t")).alias("grams")).collect()
+    assert [r.grams for r in rows] == [[t[i:i + n] for n in urls.LENGTHS for i in range(len(t) - n + 1)] for t in texts]
+    long = spark.createDataFrame([(1, "http://a.example/" + "path-" * 20_000)], "page_id long, url string")
+    start = time()
+    assert len(urls.judge(long, urls.train(urls.seed_urls(spark)), {}).collect()) == 1 and time() - start < 60
+
+
 def test_url_model_judges_hosts_it_has_not_seen(spark):
     bad = ["http://casino-spins-bonus.example.com/en/3", "https://cheap-viagra-pills.example.org/buy/4"]
     good = ["http://gardening.example.com/en/3", "https://blog.school.example.org/de/44.html", "https://www.bookshop.example.com/es/4"]
