@@ -51,7 +51,8 @@ def data_tables(spark: SparkSession, folder: str, tables=DATA_TABLES) -> dict[st
 def accepted(parsed: DataFrame, spec: TableSpec, label: str) -> DataFrame:
     """Typed rows of ``parsed`` lines, once these are written and all found good; else an error that
     names the folder with the parsed lines and their reasons. Lines are parsed once."""
-    found = session.stored(parsed, f"parsed-{label}")
+    rejected_line = F.when(F.size("__reasons") > 0, F.col("__line"))     # good rows need no copy of their text
+    found = session.stored(parsed.withColumn("__line", rejected_line), f"parsed-{label}")
     good, rejects = tf.split_parsed(found, spec)
     if not rejects.isEmpty():
         raise ValueError(f"{label}: lines rejected, see {found.inputFiles()[0].rpartition('/')[0]}")
