@@ -92,6 +92,73 @@ def fk_orphans_by_catalog(spark: SparkSession, folder: str) -> DataFrame:
         "db_id", "table_id", "table_name", "fk_name", "ref_table", "key", "rows")
 
 
+def discover_foreign_keys(spark: SparkSession, folder: str, percent: int = 5) -> DataFrame:
+    """References between the tables of each database, recovered from the data: every ordered list of
+    columns in which at most ``percent`` of the rows hold no primary key of some table.
+
+    Rows with a NULL in such a list don't count, and values compare as text. First each column meets each
+    part of each key on its own, as distinct values with their number of rows. A list matches in no more rows
+    than its weakest column does, so only lists that can still pass are then looked up as whole keys.
+    ``parents`` is the number of different keys found, ``declared`` whether the catalog has the reference."""
+    raw = catalog.load_catalog(spark, folder)
+    own = raw["systabcol"].filter(F.col("db_id") == clinic.DB_ID)
+    rows = _cells(spark, folder, raw, {tuple(r) for r in own.select("table_id", "column_name").collect()})
+    table, parent = ["db_id", "table_id"], ["db_id", "ref_table_id"]
+
+    def values(at: str) -> Column:
+        return F.transform(at, lambda i: F.get("cells", i))
+
+    def whole(key: str) -> Column:
+        return ~F.exists(key, lambda part: part.isNull())
+
+    # small tables are stored, so that their size is known when they are joined with all rows
+    keys = session.stored(catalog.index_columns(raw).filter("index_id = 0").join(_positions(raw), table).select(
+        *table, F.transform("columns", lambda c: F.col("places")[c["name"]]).alias("key_at")), "keys")
+    held = session.stored(rows.join(keys, table).select("db_id", F.col("table_id").alias("ref_table_id"), values("key_at").alias("key"))
+                          .filter(whole("key")).distinct(), "held-keys")
+    parts = held.select(*parent, F.posexplode("key").alias("part", "value")).distinct()
+    longest = parts.agg(F.max(F.char_length("value"))).first()[0] or 0
+    cell = rows.select(*table, F.posexplode("cells").alias("at", "value")).filter(F.char_length("value") <= longest)
+    alone = (cell.groupBy(*table, "at", "value").agg(F.count("*").alias("rows")).join(parts, ["db_id", "value"])
+             .groupBy(*table, *parent[1:], "part", "at").agg(F.sum("rows").alias("matched"), F.count("*").alias("parents")))
+
+    def grown(lists: Column, part: Column) -> Column:
+        """Each list with each column that matches the next part of the key and is not in it yet."""
+        return F.flatten(F.transform(lists, lambda some: F.transform(
+            F.filter("hits", lambda x: (x["part"] == part) & ~F.exists(some, lambda y: y["at"] == x["at"])),
+            lambda x: F.concat(some, F.array(x)))))
+
+    hit = "array<struct<part:int,at:int,matched:bigint,parents:bigint>>"
+    lists = (alone.groupBy(*table, "ref_table_id").agg(F.collect_list(F.struct("part", "at", "matched", "parents")).cast(hit).alias("hits"))
+             .join(keys.withColumnRenamed("table_id", "ref_table_id"), parent)
+             .withColumn("list", F.explode(F.aggregate(F.sequence(F.lit(0), F.size("key_at") - 1), F.array(F.array().cast(hit)), grown)))
+             .select(*table, "ref_table_id", "key_at", F.transform("list", lambda x: x["at"]).alias("at"),
+                     F.array_min(F.transform("list", lambda x: x["matched"])).alias("matched"), F.get("list", F.lit(0))["parents"].alias("parents"))
+             .filter((F.col("table_id") != F.col("ref_table_id")) | (F.col("at") != F.col("key_at"))))
+    filled = rows.groupBy(*table, F.transform("cells", lambda x: x.isNotNull()).alias("filled")).agg(F.count("*").alias("n"))
+    candidate = [*table, "ref_table_id", "key_at", "at"]
+    passes = 100 * (F.col("rows") - F.col("matched")) <= percent * F.col("rows")
+    lists = session.stored(lists.join(filled, table).filter(F.forall("at", lambda i: F.get("filled", i)))
+                           .groupBy(*candidate, "matched", "parents").agg(F.sum("n").alias("rows")).filter(passes), "candidates")
+
+    several = lists.filter(F.size("at") > 1).drop("matched", "parents")
+    counted = (rows.join(several, table).select(*several.columns, values("at").alias("key")).filter(whole("key"))
+               .groupBy(*several.columns, "key").agg(F.count("*").alias("n")).join(held, [*parent, "key"])
+               .groupBy(*several.columns).agg(F.sum("n").alias("matched"), F.count("*").alias("parents")).filter(passes))
+    found = lists.filter(F.size("at") == 1).unionByName(counted)
+
+    columns = raw["systabcol"].groupBy(*table).agg(F.sort_array(F.collect_list(F.struct("column_id", "column_name")))["column_name"].alias("names"))
+    named = raw["systab"].select(*table, "table_name").join(columns, table)
+    declared = catalog.foreign_keys_by_id(raw).select(*table, "ref_table_id", F.array_sort(F.arrays_zip(
+        F.col("columns").alias("a"), F.col("ref_columns").alias("b"))).alias("pairs")).distinct().withColumn("declared", F.lit(True))
+    return (found.join(named, table).join(named.toDF("db_id", "ref_table_id", "ref_table", "ref_names"), parent)
+            .withColumns({"columns": F.transform("at", lambda i: F.get("names", i)), "ref_columns": F.transform("key_at", lambda i: F.get("ref_names", i))})
+            .withColumn("pairs", F.array_sort(F.arrays_zip(F.col("columns").alias("a"), F.col("ref_columns").alias("b"))))
+            .join(declared, [*table, "ref_table_id", "pairs"], "left")
+            .select(*table, "table_name", "columns", "ref_table_id", "ref_table", "ref_columns", "rows",
+                    (F.col("rows") - F.col("matched")).alias("orphans"), "parents", F.coalesce("declared", F.lit(False)).alias("declared")))
+
+
 def _dump_lines(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
     """Raw dump lines with the columns of their file's row in ``files``, their charset (UTF-8 where
     none is declared), their ``text``, NULL where they are not valid in it, and the other charset if
