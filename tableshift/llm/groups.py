@@ -55,3 +55,11 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(low, "u").select(F.explode(F.array(
             F.struct(F.col("u"), F.col("low").alias("v")), F.struct(F.col("v").alias("u"), F.col("low").alias("v")))).alias("e"))
         edges = session.stored(small.select("e.*").filter("u != v").distinct(), "links")
+
+
+def smallest_ids(found: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and the ``smallest`` id in its component, for every node of ``found``, the result of
+    ``components``. nodes has the columns ``node`` and ``id``; ids may repeat or be NULL, and a component
+    without any gets NULL."""
+    smallest = found.join(nodes, "node").groupBy("component").agg(F.min("id").alias("smallest"))
+    return found.join(smallest, "component").select("node", "smallest")

@@ -21,6 +21,7 @@ ORDER = 4            # characters in the longest n-gram
 DISCOUNT = 0.75      # taken from every count, and given to shorter n-grams
 SYMBOLS = 1000       # characters that share the last remaining probability
 SHORT = 50           # characters of average text added to each document's cross-entropy
+USUAL = 0.98         # share of a language's own texts that sets the limit for others
 SLOTS = 18           # 2 ** SLOTS n-grams are remembered between lookups
 
 _letters: np.ndarray | None = None
@@ -170,7 +171,9 @@ def _fit_language(key: tuple[str], rows: pd.DataFrame) -> pd.DataFrame:
     total, n = entropies([trial], checks or texts, uuid.uuid4().hex)
     mean = total.sum() / max(n.sum(), 1)
     smooth = (total[:, 0] + SHORT * mean) / (n + SHORT)
-    model = fit(texts) | {"mean": np.array(mean), "limit": np.array(mean + max(1.0, 1.5 * (smooth.max() - mean)))}
+    # a few texts under a wrong label must not widen the limit
+    usual = np.quantile(smooth, USUAL) - mean
+    model = fit(texts) | {"mean": np.array(mean), "limit": np.array(mean + max(1.0, 1.5 * usual))}
     held = io.BytesIO()
     np.savez(held, **model)
     return pd.DataFrame({"language": [key[0]], "model": [held.getvalue()]})

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableshift import session
-from tableshift.llm.groups import components, whole_groups
+from tableshift.llm.groups import components, smallest_ids, whole_groups
 
 SEED = 42
 BLOCKS = 8      # blocks of eight bits in a fingerprint
@@ -121,12 +121,13 @@ def near_duplicates(docs: DataFrame, *, words: int = 3, distance: int = 2) -> Da
     Returns ``doc_id``, ``fp`` (a long that holds the 64 bits) and ``component_id``, the
     smallest doc_id that links of at most ``distance`` differing bits reach. Texts without
     words have fingerprint 0 and are linked like others. Rows without a doc_id get their
-    group, but lend it no id: a group of such rows alone has component_id NULL."""
+    group, but lend it no id: a group of such rows alone has component_id NULL. Fingerprints, not
+    ids, are linked, so texts that share a doc_id do not join their groups."""
     marked = session.stored(docs.select("doc_id", fingerprint(F.col("text"), words).alias("fp")), "fingerprints")
     classes = session.stored(marked.groupBy("fp").agg(F.min("doc_id").alias("id")), "classes")
-    found = components(links(classes.filter("id is not null"), distance))
-    named = classes.join(found, F.col("id") == F.col("node"), "left").select(
-        "fp", F.coalesce("component", "id").alias("component_id"))
+    found = components(links(classes.select("fp", F.col("fp").alias("id")), distance))
+    named = classes.join(smallest_ids(found, classes.withColumnRenamed("fp", "node")), F.col("fp") == F.col("node"), "left").select(
+        "fp", F.coalesce("smallest", "id").alias("component_id"))
     return marked.join(named, "fp").select("doc_id", "fp", "component_id")
 
 

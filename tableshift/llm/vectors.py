@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableshift import session
-from tableshift.llm.groups import components, whole_groups
+from tableshift.llm.groups import components, smallest_ids, whole_groups
 
 QUERIES_AT_ONCE = 1 << 11    # queries that meet one block of candidates
 BLOCK = 1 << 13              # candidates in a block
@@ -181,15 +181,17 @@ def near_duplicates(vectors: DataFrame, *, cosine: float = 0.98) -> DataFrame:
 
     vectors has ``vec_id``, ``embedding`` and ``label``. Returns for each row ``vec_id``,
     ``n_links`` (others linked directly) and ``component_id`` (smallest vec_id that links
-    reach). Rows without a label, and unusable or zero vectors, link with nothing.
+    reach). Rows without a label, and unusable or zero vectors, link with nothing. Rows without a
+    vec_id count as others, but lend their group no id; vectors that share one do not join their groups.
 
     Equal vectors are compared once. Vectors meet in the cells of several tables, each made of
     a few one-dimensional projections; pairs that collide in enough windows of all projections
     are verified. A pair at the limit is missed by all tables with a chance of about 0.0006, nearer
     pairs more rarely. Cells that hold many vectors are compared in parts."""
     taking_part = F.col("label").isNotNull() & usable(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
+    # written once with the table, the ids of the classes stay as they are
     classes = session.stored(vectors.filter(taking_part).groupBy("label", "embedding").agg(
-        F.min("vec_id").alias("id"), F.count("*").alias("n")), "vectors")
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("n")).withColumn("id", F.monotonically_increasing_id()), "vectors")
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -229,11 +231,11 @@ def near_duplicates(vectors: DataFrame, *, cosine: float = 0.98) -> DataFrame:
 
     found = session.stored(rows.repartition(*group).sortWithinPartitions(*group, "id")
                            .mapInPandas(compare, "id long, root long, links long"), "links")
-    named = components(found.select("id", "root"))
+    named = smallest_ids(components(found.select("id", "root")), classes.select(F.col("id").alias("node"), F.col("vec_id").alias("id")))
     linked_classes = (classes.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
                       .join(named, F.col("id") == F.col("node"), "left")
                       .select(F.col("label").alias("of_label"), F.col("embedding").alias("of_vector"),
-                              (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("links"), F.coalesce("component", "id").alias("component")))
+                              (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("links"), F.coalesce("smallest", "vec_id").alias("component")))
     rows = vectors.select("vec_id", "label", "embedding").join(
         linked_classes, (F.col("label") == F.col("of_label")) & (F.col("embedding") == F.col("of_vector")), "left")
     return rows.select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))

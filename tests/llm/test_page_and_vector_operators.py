@@ -120,6 +120,15 @@ def test_vector_groups_match_brute_force(spark, monkeypatch, largest):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (len(near.get(i, [])), root[i]) for i in root}
 
 
+def test_vector_groups_with_missing_and_repeated_ids(spark):
+    """Labels 0 and 1 share vec_id 4; one vector of label 1 has a near one without an id."""
+    east, north = [1.0, 0.0, 0.0, 0.0], [0.0, 1.0, 0.0, 0.0]
+    rows = [(4, east, 0), (6, [1.0, 0.01, 0.0, 0.0], 0), (4, north, 1), (2, [0.01, 1.0, 0.0, 0.0], 1), (8, east, 1), (None, [1.0, 0.0, 0.01, 0.0], 1), (None, north, 2)]
+    found = vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    want = [(4, 1, 4), (6, 1, 4), (4, 1, 2), (2, 1, 2), (8, 1, 8), (None, 1, 8), (None, 0, None)]
+    assert sorted(map(tuple, found), key=str) == sorted(want, key=str)
+
+
 def test_links_at_the_limit_are_seldom_missed():
     """Chance that two unit vectors of cosine 0.98 share a cell of no table."""
     width = vectors.CELL / np.sqrt(2 - 2 * 0.98)    # in deviations of the difference of their projections

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tableshift.llm import bpe, groups, language, mixing, quality, simhash
@@ -75,6 +76,16 @@ def test_languages_of_text_not_seen(spark):
     assert not any(r.accepted for r in found if r.lang == "und")
 
 
+@pytest.mark.parametrize("unknown", ["de", "en", "es", "fr"])
+def test_text_in_an_unknown_language_is_rejected(spark, unknown):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet")).filter("lang is not null")
+    models = language.train(docs.filter(f"lang != '{unknown}' and doc_id % 2 = 0"))
+    found = docs.filter("doc_id % 2 = 1").select("lang", language.identified(models, docs, docs["text"]).alias("f")).filter("f.lang != 'und'")
+    accepted = found.groupBy((F.col("lang") == unknown).alias("unknown")).agg(F.avg(F.col("f.accepted").cast("int")).alias("share"))
+    share = {r.unknown: r.share for r in accepted.collect()}
+    assert share[True] <= 0.1 and share[False] >= 0.99
+
+
 def test_no_language_known(spark):
     docs = corpus(spark)
     models = language.train(docs.limit(0))
@@ -114,6 +125,16 @@ def test_simhash_groups_match_brute_force(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_simhash_groups_with_missing_and_repeated_ids(spark, monkeypatch):
+    """Fingerprints are given here. 0, 1 and 3 are a chain; so are ``far`` and ``far + 1``, which share id 9 with it."""
+    monkeypatch.setattr(simhash, "fingerprint", lambda text, words: text.cast("long"))
+    far = 0xFF << 40
+    rows = [(5, 1), (None, 0), (9, 3), (9, far), (7, far + 1), (7, 255), (None, -1), (None, -2)]
+    docs = spark.createDataFrame([(i, str(fp)) for i, fp in rows], "doc_id long, text string")
+    found = {(r.fp, r.component_id) for r in simhash.near_duplicates(docs, distance=1).collect()}
+    assert found == {(1, 5), (0, 5), (3, 5), (far, 7), (far + 1, 7), (255, 7), (-1, None), (-2, None)}
+
+
 def test_one_row_of_each_group_of_copies_stays(spark):
     a, b, c, d = (" ".join(ENGLISH[k:] + GERMAN[:k]) for k in range(4))
     rows = [(1, a), (1, a), (2, a), (2, b), (None, a), (None, c), (None, c), (3, d), (4, d)]
